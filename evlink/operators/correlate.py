@@ -11,14 +11,16 @@ Plan. The accepted events of a transaction are a prefix of its order, ending bef
 gap (``t_gap``) and at the event that first covers every type (``t_cover``). Both bounds come
 from small summaries, so no task ever holds a whole transaction:
 
-1. Shuffle events once by (transaction, bucket), bucket being event time cut into slices no
-   wider than the timeout, so one busy transaction spreads over many tasks. Copies of a record
-   land in the same task and are dropped there.
-2. Summarise each (transaction, bucket, type) cell: first order key, last time, count.
-3. Per transaction, a window over its bucket rows (one per slice of time, not per event) finds
+1. Cut event time into buckets no wider than the timeout. Summarise each (transaction,
+   bucket, type) cell, first order key and last time, with map-side partial aggregation, so
+   only small summaries are shuffled.
+2. Per transaction, a window over its bucket rows (one per slice of time, not per event) finds
    the first bucket that starts after a gap, and the first arrival of each type. No gap inside a
-   bucket can exceed the timeout, since a bucket is at most that wide.
-4. Join the bounds back on (transaction, bucket), keep accepted events and aggregate per
+   bucket can exceed the timeout, since a bucket is at most that wide. These bounds are
+   written to the checkpoint folder once.
+3. Shuffle the events once by (transaction, bucket), so one busy transaction spreads over many
+   tasks; copies of a record land in the same task and are dropped there.
+4. Join the bounds on (transaction, bucket), keep accepted events and aggregate per
    transaction; the aggregate combines partial results map-side.
 """
 
@@ -58,47 +60,62 @@ def _type_bit(spec: CorrelationSpec) -> Column:
     return expr.cast("long")
 
 
-def sequenced(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
-              as_of: datetime | None = None) -> DataFrame:
-    """Required-type events, one per record, hash-partitioned by (transaction, bucket).
-
-    Adds ``_k`` (the order key), ``_bucket`` and ``_bit`` (the type's bit in the slot mask).
-    """
+def in_scope(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
+             as_of: datetime | None = None) -> DataFrame:
+    """Required-type events up to ``as_of``, with their ``_bucket``. Copies of a record may
+    still be present."""
     df = events.where(F.col("event_type").isin(list(spec.types)))
     if as_of is not None:
         df = df.where(F.col("ts") <= F.lit(as_of).cast("timestamp"))
-    df = (df.withColumn("_bucket", F.floor(micros(F.col("ts")) / F.lit(spec.split_us)))
-            .repartition(TX, "_bucket")
-            .dropDuplicates([TX, "_bucket", "topic", "partition", "offset"])
-            .withColumn("_k", order_key())
-            .withColumn("_bit", _type_bit(spec)))
-    return df
+    return df.withColumn("_bucket", F.floor(micros(F.col("ts")) / F.lit(spec.split_us)))
+
 
+def _keyed(df: DataFrame, spec: CorrelationSpec) -> DataFrame:
+    return df.withColumn("_k", order_key()).withColumn("_bit", _type_bit(spec))
+
+
+def sequenced(scoped: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Events hash-partitioned by (transaction, bucket), one row per record, with ``_k`` (the
+    order key) and ``_bit`` (the type's bit in the slot mask).
+
+    Copies of a record are identical rows that land in the same task, so ``distinct`` removes
+    them there without another shuffle.
+    """
+    return _keyed(scoped.repartition(TX, "_bucket").distinct(), spec)
 
-def bucket_bounds(seq: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
+
+def bucket_bounds(scoped: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
+                  with_counts: bool = False) -> DataFrame:
     """One row per (transaction, bucket) with the transaction's acceptance bounds.
 
+    Built from map-side partial aggregates, so only small cell summaries are shuffled.
     ``_t_gap``: order key of the first event that follows a gap longer than the timeout (null if
     none). ``_t_cover``: order key of the event that first covers every type (null if never).
-    ``_first_<type>``: first event of each type. ``_n_before``: events in earlier buckets.
-    ``_prev_last``: time of the last event in earlier buckets.
+    ``_first_<type>``: first event of each type. ``_prev_last``: time of the last event in
+    earlier buckets. ``_b_last``: time of the bucket's last event. With ``with_counts``,
+    ``_n_before`` counts the distinct records in earlier buckets.
     """
-    cells = seq.groupBy(TX, "_bucket", "event_type").agg(
-        F.min("_k").alias("_c_first"), F.max("ts").alias("_c_last"),
-        F.count(F.lit(1)).alias("_c_n"))
-    per_bucket = cells.groupBy(TX, "_bucket").agg(
-        F.min("_c_first").alias("_b_first"), F.max("_c_last").alias("_b_last"),
-        F.sum("_c_n").alias("_b_n"),
-        *[F.min(F.when(F.col("event_type") == t, F.col("_c_first"))).alias(_first_col(t))
-          for t in spec.types])
+    cell_aggs = [F.min("_k").alias("_c_first"), F.max("ts").alias("_c_last")]
+    if with_counts:
+        cell_aggs.append(F.count_distinct("topic", "partition", "offset").alias("_c_n"))
+    cells = _keyed(scoped, spec).groupBy(TX, "_bucket", "event_type").agg(*cell_aggs)
+    bucket_aggs = [F.min("_c_first").alias("_b_first"), F.max("_c_last").alias("_b_last"),
+                   *[F.min(F.when(F.col("event_type") == t, F.col("_c_first"))).alias(_first_col(t))
+                     for t in spec.types]]
+    if with_counts:
+        bucket_aggs.append(F.sum("_c_n").alias("_b_n"))
+    per_bucket = cells.groupBy(TX, "_bucket").agg(*bucket_aggs)
     ordered = Window.partitionBy(TX).orderBy("_bucket")
     whole = Window.partitionBy(TX)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     pb = (per_bucket
           .withColumn("_prev_last", F.lag("_b_last").over(ordered))
-          .withColumn("_n_before", F.coalesce(F.sum("_b_n").over(before), F.lit(0)))
           .withColumn("_gap_here", (micros(F.col("_b_first.ts")) - micros(F.col("_prev_last")))
                       > F.lit(spec.ttl_us)))
+    extra = []
+    if with_counts:
+        before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        pb = pb.withColumn("_n_before", F.coalesce(F.sum("_b_n").over(before), F.lit(0)))
+        extra.append("_n_before")
     pb = pb.withColumn("_t_gap", F.min(F.when(F.col("_gap_here"), F.col("_b_first"))).over(whole))
     for t in spec.types:
         pb = pb.withColumn(_first_col(t), F.min(_first_col(t)).over(whole))
@@ -108,23 +125,35 @@ def bucket_bounds(seq: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataF
         all_seen = all_seen & c.isNotNull()
     cover = F.greatest(*firsts) if len(firsts) > 1 else firsts[0]
     pb = pb.withColumn("_t_cover", F.when(all_seen, cover))
-    return pb.select(TX, "_bucket", "_t_gap", "_t_cover", "_n_before", "_prev_last",
+    return pb.select(TX, "_bucket", "_t_gap", "_t_cover", "_prev_last", "_b_last", *extra,
                      *[_first_col(t) for t in spec.types])
 
 
+def materialized_bounds(scoped: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
+                        with_counts: bool = False) -> DataFrame:
+    """``bucket_bounds`` written to the session's checkpoint folder.
+
+    The bounds are small (one row per transaction and slice of time) and are read twice, by the
+    join and by ``as_of``; writing them once cuts the lineage, so a lost executor does not
+    recompute the scan.
+    """
+    return bucket_bounds(scoped, spec, with_counts).checkpoint(eager=True)
+
+
 def _accepted(k: Column) -> Column:
     return ((F.col("_t_gap").isNull() | (k < F.col("_t_gap")))
             & (F.col("_t_cover").isNull() | (k <= F.col("_t_cover"))))
 
 
 def annotated_events(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
-                     as_of: datetime | None = None) -> DataFrame:
+                     as_of: datetime | None = None, with_counts: bool = False) -> DataFrame:
     """Each required-type event with its transaction's bounds and ``accepted``, ``reason`` and
     ``overwrites`` flags. Reason 'after_complete' when the events before it already cover every
     type, else 'after_gap' for other rejected events."""
-    seq = sequenced(events, spec, as_of)
-    bounds = bucket_bounds(seq, spec)
-    df = seq.join(bounds, [TX, "_bucket"])
+    scoped = in_scope(events, spec, as_of)
+    bounds = materialized_bounds(scoped, spec, with_counts)
+    df = sequenced(scoped, spec).join(bounds, [TX, "_bucket"])
+    df = df.withColumn("as_of_us", _as_of_us(bounds, as_of))
     k = F.col("_k")
     first_of_type = None
     for t in spec.types:
@@ -146,15 +175,12 @@ def _status(spec: CorrelationSpec, mask: Column, last_seen: Column, as_of_us: Co
             .otherwise(F.lit(STATUS_PENDING)))
 
 
-def as_of_micros(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
-                 as_of: datetime | None = None) -> Column:
-    """``as_of`` in microseconds: the given time, or the latest required-type event time
-    (a scalar subquery, so it stays part of the plan)."""
+def _as_of_us(bounds: DataFrame, as_of: datetime | None) -> Column:
+    """``as_of`` in microseconds: the given time, or the latest event time in scope (a scalar
+    subquery over the materialized bounds)."""
     if as_of is not None:
         return micros(F.lit(as_of).cast("timestamp"))
-    latest = events.where(F.col("event_type").isin(list(spec.types))).agg(
-        micros(F.max("ts")).alias("as_of_us"))
-    return latest.scalar()
+    return bounds.agg(micros(F.max("_b_last"))).scalar()
 
 
 def correlate_detail(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
@@ -179,8 +205,7 @@ def correlate_detail(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
         F.max_by(F.col("event_type"), k).alias("_last_type"),
         *[F.min(F.when(F.col("event_type") == t, k)).alias(_first_col(t)) for t in spec.types],
     ]
-    out = acc.groupBy(TX).agg(*aggs)
-    out = out.withColumn("as_of_us", as_of_micros(events, spec, as_of))
+    out = acc.groupBy(TX, "as_of_us").agg(*aggs)
     out = out.withColumn("status", _status(spec, F.col("mask"), F.col("last_seen"),
                                            F.col("as_of_us")))
     out = out.withColumn("completing_type",
@@ -208,7 +233,7 @@ def event_disposition(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
     The position is the count of events in earlier buckets plus the rank inside the bucket, so
     the ranking window is partitioned by (transaction, bucket), never by a whole transaction.
     """
-    ann = annotated_events(events, spec, as_of)
+    ann = annotated_events(events, spec, as_of, with_counts=True)
     in_bucket = Window.partitionBy(TX, "_bucket").orderBy("_k")
     return ann.select(
         "topic", "partition", "offset", TX, "event_type",
@@ -220,9 +245,9 @@ def with_gaps(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFr
     """Each event with ``gap_us``, the time since the previous event of its transaction (null
     for the first). The previous event is found inside the bucket, or is the last event of the
     earlier buckets."""
-    seq = sequenced(events, spec)
-    bounds = bucket_bounds(seq, spec)
-    df = seq.join(bounds, [TX, "_bucket"])
+    scoped = in_scope(events, spec)
+    bounds = materialized_bounds(scoped, spec)
+    df = sequenced(scoped, spec).join(bounds, [TX, "_bucket"])
     in_bucket = Window.partitionBy(TX, "_bucket").orderBy("_k")
     prev = F.coalesce(F.lag("ts").over(in_bucket), F.col("_prev_last"))
     return df.withColumn("gap_us", micros(F.col("ts")) - micros(prev))

@@ -83,3 +83,9 @@ def state_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def key_by_transaction(spark: SparkSession, root: str) -> DataFrame:
     """How each transaction's records scatter over topics and partitions."""
     return corr.key_by_transaction(events(spark, root))
+
+
+def validate_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct input record with its verdict and copy count."""
+    from evlink.sources.messages import validate_messages as validate
+    return validate(messages(spark, root))
