@@ -20,7 +20,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_first_write(rows: DataFrame, path: str, key: str = "transaction",
+def upsert_first_write(rows: DataFrame, path: str, key: str | list[str] = "transaction",
                        partition_by: str | None = "status") -> DataFrame:
     """Append the rows whose key is not stored yet; return the rows that were new.
 
@@ -28,7 +28,8 @@ def upsert_first_write(rows: DataFrame, path: str, key: str = "transaction",
     """
     spark = rows.sparkSession
     stored = read_store(spark, path)
-    new = rows if stored is None else rows.join(stored.select(key), key, "left_anti")
+    keys = [key] if isinstance(key, str) else list(key)
+    new = rows if stored is None else rows.join(stored.select(*keys), keys, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
