@@ -371,7 +371,8 @@ WITH latest AS (
          max(commit_time) AS commit_time
   FROM consumer_offsets GROUP BY ALL),
 ends AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM event_messages GROUP BY ALL)
-SELECT l.*, e.log_end, greatest(e.log_end - l.committed_offset, 0) AS lag
+SELECT l.*, e.log_end,
+       CASE WHEN e.log_end IS NOT NULL THEN greatest(e.log_end - l.committed_offset, 0) END AS lag
 FROM latest l LEFT JOIN ends e USING (topic, "partition")
 """
 

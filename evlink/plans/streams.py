@@ -23,8 +23,7 @@ from evlink.streaming import downstream as D
 from evlink.streaming.correlator import CorrelatorJob, read_message_stream
 from evlink.streaming.intake import read_quarantine, start_quarantine
 
-WATERMARK = "10 minutes"
-WATERMARK_DELTA = timedelta(minutes=10)
+LATENESS = timedelta(minutes=10)
 
 _runs: dict[tuple[str, str], "CorrelatorRun"] = {}
 
@@ -40,7 +39,7 @@ class CorrelatorRun:
         self.intake = start_quarantine(read_message_stream(spark, path), f"{self.work}/quarantine",
                                        f"{self.work}/intake_checkpoint")
         self.job = CorrelatorJob(spark, read_message_stream(spark, path), self.work,
-                                 watermark=WATERMARK)
+                                 lateness=LATENESS)
         self.progress = []
         q = self.job.run_available()
         self.progress += q.recentProgress
@@ -141,7 +140,7 @@ def stream_hourly_outcomes(spark: SparkSession, root: str) -> DataFrame:
     spark.createDataFrame([], schema).write.parquet(control_dir)
     stream = D.results_stream(spark, run.job.results_dir, schema).select(*result_columns())
     control = spark.readStream.schema(schema).parquet(control_dir)
-    delay = DEFAULT_SPEC.ttl + WATERMARK_DELTA + timedelta(minutes=1)
+    delay = DEFAULT_SPEC.ttl + LATENESS + timedelta(minutes=1)
     windows = D.hourly_windows(stream.unionByName(control), f"{int(delay.total_seconds())} seconds")
     out, ck = f"{work}/out", f"{work}/checkpoint"
     D.start_file_sink(windows, out, ck).awaitTermination()

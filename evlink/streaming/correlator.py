@@ -11,6 +11,8 @@ replayed after a failure overwrites its own files and never duplicates rows:
 
 A bounded replay ends with ``drain``: a control row that moves the watermark just past the last
 event time, so the final outcome equals the batch correlator's with ``as_of`` at that time.
+Rows older than the watermark horizon are discarded by Spark before the operator sees them;
+``dropped_by_spark`` sums that count from the query progress.
 """
 
 from __future__ import annotations
@@ -56,17 +58,28 @@ def with_control(events: DataFrame, control: DataFrame) -> DataFrame:
     return events.select(*[c.split(" ")[0] for c in EVENT_DDL.split(", ")]).unionByName(control)
 
 
+DEFAULT_HORIZON = timedelta(days=30)
+
+
 def correlate_stream(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
-                     watermark: str = "10 minutes", time_mode: str = "event",
-                     closed_retention: timedelta | None = None) -> DataFrame:
+                     lateness: timedelta = timedelta(minutes=10), time_mode: str = "event",
+                     closed_retention: timedelta | None = None,
+                     horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
     """Streaming correlation of decoded events (rows of ``EVENT_DDL``).
 
+    ``lateness``: how far behind the latest event time a row may arrive and still be placed in
+    order; events are applied, and idle transactions expired, that long after the fact.
+    ``horizon``: the delay declared to Spark's watermark. Spark silently discards rows older
+    than that; all others reach the operator, which reports those it cannot place.
+
     Returns the operator's output rows: ``kind`` 'result', 'late' or 'dropped' (see
     ``evlink.streaming.processor``), with times as TIMESTAMP columns ``last_seen`` and ``ts``.
     ``time_mode`` 'processing' expires transactions after ``spec.ttl`` of processing time.
     """
     types, slots = list(spec.types), list(spec.slots)
-    df = events.withWatermark("ts", watermark) if time_mode == "event" else events
+    horizon_s = int(horizon.total_seconds())
+    df = (events.withWatermark("ts", f"{horizon_s} seconds") if time_mode == "event"
+          else events)
     # One predicate that reads the event-time column: Catalyst keeps it above the watermark,
     # so control rows still move the watermark before they are removed.
     keep = F.when(F.col("ts").isNotNull(),
@@ -77,7 +90,9 @@ def correlate_stream(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
                     "offset", "event_type", "log", "ts"))
     if time_mode == "event":
         retention_ms = None if closed_retention is None else int(closed_retention.total_seconds() * 1000)
-        fn = make_event_time_processor(types, slots, spec.ttl_us, retention_ms)
+        fn = make_event_time_processor(types, slots, spec.ttl_us,
+                                       int(lateness.total_seconds() * 1000), horizon_s * 1000,
+                                       retention_ms)
         out = df.groupBy("transaction").applyInPandasWithState(
             fn, output_ddl(slots), state_ddl(len(types)), "append",
             GroupStateTimeout.EventTimeTimeout)
@@ -105,12 +120,13 @@ class CorrelatorJob:
     """
 
     def __init__(self, spark: SparkSession, messages: DataFrame, work_dir: str,
-                 spec: CorrelationSpec = DEFAULT_SPEC, watermark: str = "10 minutes",
-                 time_mode: str = "event", closed_retention: timedelta | None = None):
+                 spec: CorrelationSpec = DEFAULT_SPEC, lateness: timedelta = timedelta(minutes=10),
+                 time_mode: str = "event", closed_retention: timedelta | None = None,
+                 horizon: timedelta = DEFAULT_HORIZON):
         self.spark = spark
         self.spec = spec
         self.work_dir = work_dir.rstrip("/")
-        self.watermark = watermark
+        self.lateness = lateness
         self.control_dir = f"{self.work_dir}/control"
         if time_mode == "event" and not self._exists(self.control_dir):
             spark.createDataFrame([], EVENT_DDL).write.mode("append").parquet(self.control_dir)
@@ -118,7 +134,8 @@ class CorrelatorJob:
         if time_mode == "event":
             control = spark.readStream.schema(EVENT_DDL).parquet(self.control_dir)
             events = with_control(events, control)
-        self.output = correlate_stream(events, spec, watermark, time_mode, closed_retention)
+        self.output = correlate_stream(events, spec, lateness, time_mode, closed_retention,
+                                       horizon)
 
     def _exists(self, path: str) -> bool:
         try:
@@ -203,14 +220,16 @@ class CorrelatorJob:
     def drain(self, as_of: datetime, timeout_s: float = 3600) -> StreamingQuery:
         """Finalise event time through ``as_of``: transactions idle for longer than the timeout
         at ``as_of`` expire and buffered events up to ``as_of`` are applied."""
-        delay = self.spark.sql(f"SELECT INTERVAL {self._interval_sql()}").collect()[0][0]
-        flush_at = as_of + delay + timedelta(milliseconds=1)
+        flush_at = as_of + self.lateness + timedelta(milliseconds=1)
         row = [(CONTROL_ID, None, None, flush_at, None, None, None)]
         self.spark.createDataFrame(row, EVENT_DDL).write.mode("append").parquet(self.control_dir)
         return self.run_available(timeout_s)
 
-    def _interval_sql(self) -> str:
-        return self.watermark
+    @staticmethod
+    def dropped_by_spark(query: StreamingQuery) -> int:
+        """Rows Spark discarded as older than the horizon, over the query's recent batches."""
+        return sum(op.get("numRowsDroppedByWatermark", 0)
+                   for p in query.recentProgress for op in p.get("stateOperators", []))
 
     def results(self) -> DataFrame:
         cols = ["transaction", "status", *self.spec.slots, *RESULT_COLUMNS_TAIL]
