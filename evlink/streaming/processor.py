@@ -32,6 +32,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 
 KIND_RESULT = "result"
@@ -179,11 +180,19 @@ def make_event_time_processor(types: list[str], slot_names: list[str], ttl_us: i
         if timers:
             state.setTimeoutTimestamp(max(min(timers) - shift_ms, spark_wm_ms))
         if out:
-            yield pd.DataFrame(out, columns=out_cols)
+            yield _frame(out, out_cols)
 
     return process
 
 
+def _frame(rows: list, columns: list[str]) -> pd.DataFrame:
+    """Output rows as one object block; the declared output schema types them, so pandas'
+    per-column inference (the slow part of building small frames) is skipped."""
+    block = np.empty((len(rows), len(columns)), dtype=object)
+    block[:] = rows
+    return pd.DataFrame(block, columns=columns, copy=False)
+
+
 def make_processing_time_processor(types: list[str], slot_names: list[str], ttl_ms: int):
     """The per-transaction function in processing time, as the original correlator worked:
     events are applied in arrival order and a transaction expires ``ttl_ms`` of processing time
@@ -233,7 +242,7 @@ def make_processing_time_processor(types: list[str], slot_names: list[str], ttl_
             st["slots"] = [None] * n_types
         state.update((st["phase"], st["acc"], st["n"], st["last_us"], *st["slots"]))
         if out:
-            yield pd.DataFrame(out, columns=out_cols)
+            yield _frame(out, out_cols)
 
     return process
 

@@ -21,8 +21,7 @@ def spark():
                       extra={"spark.ui.enabled": "false"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="evlink-tests-"))
-    s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="evlink-tests-"))
     yield s
 
 
