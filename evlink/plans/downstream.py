@@ -194,3 +194,12 @@ def resume_from_committed_offsets(spark: SparkSession, root: str,
     unread = msgs.join(start, ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
     ev = decode_events(unread.drop("start_offset"), DEFAULT_SPEC, dedupe=False)
     return corr.correlate(ev)
+
+
+def expiry_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each pending transaction expires, from a model of closed ones."""
+    from evlink.operators import risk
+    snaps = risk.snapshots(detail(spark, root), C.current_context(changes(spark, root)))
+    snaps = snaps.checkpoint(eager=True)
+    model = risk.fit(snaps)
+    return risk.score_pending(model, snaps, detail(spark, root))
