@@ -20,6 +20,8 @@ time seen in earlier batches, minus the lateness allowed.
 * A row that sorts before an event already applied, or that would have kept alive a transaction
   already expired by the timer, cannot be placed: it is reported as dropped. Copies of an
   applied record are reported the same way.
+* Once a transaction is closed and every type has been seen, later events are reported as
+  late on arrival, so a busy transaction's state does not grow after it closes.
 * The timer is set to the earliest buffered event, or to the expiry time when nothing is
   buffered. A closed transaction keeps a small marker (no payloads) so it is never emitted
   again; with ``closed_retention_ms`` the marker is removed after that long.
@@ -75,6 +77,14 @@ def make_event_time_processor(types: list[str], slot_names: list[str], ttl_us: i
                 + ["n_events", "last_seen_us", "topic", "partition", "offset", "event_type",
                    "ts_us", "reason"])
 
+    # Output rows as one object block; the declared output schema types them, so pandas'
+    # per-column inference (the slow part of building small frames) is skipped. Defined here,
+    # like the rest of the function, so that it ships to the Python workers by value.
+    def frame(rows: list) -> pd.DataFrame:
+        block = np.empty((len(rows), len(out_cols)), dtype=object)
+        block[:] = rows
+        return pd.DataFrame(block, columns=out_cols, copy=False)
+
     def result_row(tx, st, status):
         return [KIND_RESULT, tx, status] + list(st["slots"]) + [
             st["n_events"], st["last_us"], None, None, None, None, None, None]
@@ -122,6 +132,11 @@ def make_event_time_processor(types: list[str], slot_names: list[str], ttl_us: i
                     out.append(event_row(KIND_DROPPED, tx, e, "behind_applied"))
                 elif st["phase"] == EXPIRED_TIMER and e[0] - st["last_us"] <= ttl_us:
                     out.append(event_row(KIND_DROPPED, tx, e, "after_expiry"))
+                elif st["phase"] != OPEN and st["seen"] == full and not st["buf"]:
+                    # Closed with every type seen: any later event is late for the same reason
+                    # whatever its order, so it is reported now instead of being buffered.
+                    # This keeps the state of a busy closed transaction small.
+                    out.append(event_row(KIND_LATE, tx, e, "after_complete"))
                 else:
                     st["buf"].append(e)
         if st["buf"]:
@@ -180,19 +195,11 @@ def make_event_time_processor(types: list[str], slot_names: list[str], ttl_us: i
         if timers:
             state.setTimeoutTimestamp(max(min(timers) - shift_ms, spark_wm_ms))
         if out:
-            yield _frame(out, out_cols)
+            yield frame(out)
 
     return process
 
 
-def _frame(rows: list, columns: list[str]) -> pd.DataFrame:
-    """Output rows as one object block; the declared output schema types them, so pandas'
-    per-column inference (the slow part of building small frames) is skipped."""
-    block = np.empty((len(rows), len(columns)), dtype=object)
-    block[:] = rows
-    return pd.DataFrame(block, columns=columns, copy=False)
-
-
 def make_processing_time_processor(types: list[str], slot_names: list[str], ttl_ms: int):
     """The per-transaction function in processing time, as the original correlator worked:
     events are applied in arrival order and a transaction expires ``ttl_ms`` of processing time
@@ -204,6 +211,14 @@ def make_processing_time_processor(types: list[str], slot_names: list[str], ttl_
                 + ["n_events", "last_seen_us", "topic", "partition", "offset", "event_type",
                    "ts_us", "reason"])
 
+    # Output rows as one object block; the declared output schema types them, so pandas'
+    # per-column inference (the slow part of building small frames) is skipped. Defined here,
+    # like the rest of the function, so that it ships to the Python workers by value.
+    def frame(rows: list) -> pd.DataFrame:
+        block = np.empty((len(rows), len(out_cols)), dtype=object)
+        block[:] = rows
+        return pd.DataFrame(block, columns=out_cols, copy=False)
+
     def process(key, pdfs, state):
         tx = key[0]
         if state.exists:
@@ -242,7 +257,7 @@ def make_processing_time_processor(types: list[str], slot_names: list[str], ttl_
             st["slots"] = [None] * n_types
         state.update((st["phase"], st["acc"], st["n"], st["last_us"], *st["slots"]))
         if out:
-            yield _frame(out, out_cols)
+            yield frame(out)
 
     return process
 
