@@ -26,7 +26,7 @@ from small summaries, so no task ever holds a whole transaction:
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -290,3 +290,68 @@ def key_by_transaction(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("topic").alias("n_topics"),
         F.count_distinct("topic", "partition").alias("n_partitions"))
+
+
+def bucket_summary(scoped: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per (transaction, bucket): first order key, last time, and first order key of each type.
+
+    Built with map-side partial aggregation; valid for any timeout at least as wide as the
+    buckets of ``scoped``.
+    """
+    cells = _keyed(scoped, spec).groupBy(TX, "_bucket", "event_type").agg(
+        F.min("_k").alias("_c_first"), F.max("ts").alias("_c_last"))
+    return cells.groupBy(TX, "_bucket").agg(
+        F.min("_c_first").alias("_b_first"), F.max("_c_last").alias("_b_last"),
+        *[F.min(F.when(F.col("event_type") == t, F.col("_c_first"))).alias(_first_col(t))
+          for t in spec.types])
+
+
+def status_from_summary(summary: DataFrame, spec: CorrelationSpec, as_of_us: Column) -> DataFrame:
+    """Each transaction's status under ``spec.ttl`` from bucket summaries alone.
+
+    A transaction is complete when every type first arrives before its first gap; otherwise its
+    last accepted event is the last one before that gap (or its last event when there is none),
+    which decides between expired and pending.
+    """
+    ordered = Window.partitionBy(TX).orderBy("_bucket")
+    gaps = (summary.withColumn("_prev_last", F.lag("_b_last").over(ordered))
+            .withColumn("_gap_here", (micros(F.col("_b_first.ts")) - micros(F.col("_prev_last")))
+                        > F.lit(spec.ttl_us)))
+    per_tx = gaps.groupBy(TX).agg(
+        F.min(F.when(F.col("_gap_here"), F.struct("_b_first", "_prev_last"))).alias("_g"),
+        F.max("_b_last").alias("_last_all"),
+        *[F.min(_first_col(t)).alias(_first_col(t)) for t in spec.types])
+    firsts = [F.col(_first_col(t)) for t in spec.types]
+    all_seen = F.lit(True)
+    for c in firsts:
+        all_seen = all_seen & c.isNotNull()
+    cover = F.greatest(*firsts) if len(firsts) > 1 else firsts[0]
+    t_gap = F.col("_g._b_first")
+    complete = all_seen & (t_gap.isNull() | (cover < t_gap))
+    last_acc = F.when(t_gap.isNull(), F.col("_last_all")).otherwise(F.col("_g._prev_last"))
+    status = (F.when(complete, F.lit(STATUS_COMPLETE))
+              .when(as_of_us - micros(last_acc) > F.lit(spec.ttl_us), F.lit(STATUS_EXPIRED))
+              .otherwise(F.lit(STATUS_PENDING)))
+    return per_tx.select(TX, status.alias("status"))
+
+
+def outcome_counts_by_timeout(events: DataFrame, ttls: list[timedelta],
+                              spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Complete, expired and pending counts for each timeout in ``ttls``, with ``as_of`` the
+    latest event. One scan: buckets as wide as the smallest timeout serve every timeout, and
+    each timeout is then evaluated on the small bucket summaries."""
+    width = min(ttls)
+    base = CorrelationSpec(spec.types, width, spec.topic_prefix, width)
+    summary = bucket_summary(in_scope(events, base), base).checkpoint(eager=True)
+    as_of_us = summary.agg(micros(F.max("_b_last"))).scalar()
+    parts = []
+    for ttl in ttls:
+        sp = CorrelationSpec(spec.types, ttl, spec.topic_prefix, width)
+        st = status_from_summary(summary, sp, as_of_us)
+        parts.append(st.agg(*[F.count(F.when(F.col("status") == s, 1)).alias(f"n_{s}")
+                              for s in (STATUS_COMPLETE, STATUS_EXPIRED, STATUS_PENDING)])
+                     .select(F.lit(int(ttl.total_seconds())).cast("long").alias("timeout_s"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

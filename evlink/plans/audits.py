@@ -102,19 +102,8 @@ SWEEP_TIMEOUTS_S = (30, 60, 120, 300, 600, 1800)
 
 def timeout_sweep(spark: SparkSession, root: str, timeouts_s=SWEEP_TIMEOUTS_S) -> DataFrame:
     """Outcome counts for each candidate timeout, as_of fixed at the latest event."""
-    ev = raw_events(spark, root)
-    parts = []
-    for s in timeouts_s:
-        spec = DEFAULT_SPEC.with_ttl(timedelta(seconds=s))
-        res = corr.correlate(ev, spec)
-        parts.append(res.agg(
-            *[F.count(F.when(F.col("status") == st, 1)).alias(f"n_{st}")
-              for st in (STATUS_COMPLETE, STATUS_EXPIRED, STATUS_PENDING)])
-            .select(F.lit(s).cast("long").alias("timeout_s"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return corr.outcome_counts_by_timeout(raw_events(spark, root),
+                                          [timedelta(seconds=s) for s in timeouts_s])
 
 
 def transaction_id_variants(spark: SparkSession, root: str) -> DataFrame:
