@@ -11,7 +11,8 @@ def micros(ts: Column) -> Column:
 
 
 def hour_of(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
+    """The start of the UTC hour holding ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(ts) / 3_600_000_000) * 3600)
 
 
 def wire_timestamp(ts: Column) -> Column:
