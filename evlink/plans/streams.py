@@ -164,7 +164,7 @@ def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def correlate_processing_time(spark: SparkSession, root: str) -> DataFrame:
     """The correlator on the processing clock: transactions expire two minutes of processing
-    time after their last event, as the original correlator did. A bounded run emits the
+    time after their last event, the behaviour of a wall-clock correlator. A bounded run emits the
     complete records it found and any expiries that fell due while it ran."""
     work = new_work_dir(spark, "processing_time")
     path = table_path(root, EVENT_MESSAGES)

@@ -201,7 +201,7 @@ def make_event_time_processor(types: list[str], slot_names: list[str], ttl_us: i
 
 
 def make_processing_time_processor(types: list[str], slot_names: list[str], ttl_ms: int):
-    """The per-transaction function in processing time, as the original correlator worked:
+    """The per-transaction function in processing time (wall-clock expiry):
     events are applied in arrival order and a transaction expires ``ttl_ms`` of processing time
     after its last event."""
     type_bit = {t: 1 << i for i, t in enumerate(types)}
