@@ -131,3 +131,22 @@ def expired_amount_by_currency(enriched: DataFrame) -> DataFrame:
     return exp.groupBy("currency").agg(
         F.count(F.lit(1)).alias("n_expired"), F.count("amount").alias("n_with_amount"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_amount"))
+
+
+def apply_changes(spark, changes: DataFrame, table_dir: str) -> str:
+    """Upsert a batch of changes into the keyed attribute table stored under ``table_dir``.
+
+    Each application writes a new version folder (``version=<n>``) from the latest one, so a
+    reader always sees a complete version and a failed run leaves the previous one in place.
+    Deletes remove their rows. Returns the new version's folder.
+    """
+    from evlink.operators.persist import read_store
+    current = read_store(spark, table_dir)
+    version = 0
+    if current is not None:
+        version = current.agg(F.max("version")).collect()[0][0]
+        current = current.where(F.col("version") == version).drop("version")
+    merged = merge_changes(changes, current)
+    path = f"{table_dir}/version={version + 1}"
+    merged.write.mode("overwrite").parquet(path)
+    return path

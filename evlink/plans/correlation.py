@@ -89,3 +89,38 @@ def validate_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct input record with its verdict and copy count."""
     from evlink.sources.messages import validate_messages as validate
     return validate(messages(spark, root))
+
+
+def run_batch_correlator(spark: SparkSession, root: str, out_dir: str,
+                         as_of: datetime | None = None, spec: CorrelationSpec = DEFAULT_SPEC
+                         ) -> dict[str, str]:
+    """The correlator as a batch job over one data folder, writing its outputs.
+
+    * ``quarantine``: every record of the required topics that does not decode, with its
+      verdict and raw text, once per record;
+    * ``complete`` and ``expired``: closed records, each transaction written at most once over
+      any number of runs (a stored transaction keeps its first record);
+    * pending transactions are not written; a later run over more input settles them.
+
+    Returns the output folders.
+    """
+    from evlink.operators.persist import upsert_first_write
+    from evlink.sources.messages import rejected_records
+    out = {"quarantine": f"{out_dir}/quarantine", "complete": f"{out_dir}/complete",
+           "expired": f"{out_dir}/expired"}
+    upsert_first_write(rejected_records(messages(spark, root), spec),
+                       out["quarantine"], key=["topic", "partition", "offset"], partition_by=None)
+    results = correlate_messages(spark, root, as_of, spec).checkpoint(eager=True)
+    # A transaction is stored under one status only: the other output is checked first.
+    for status, other in ((STATUS_COMPLETE, STATUS_EXPIRED), (STATUS_EXPIRED, STATUS_COMPLETE)):
+        rows = results.where(F.col("status") == status)
+        done = read_store(spark, out[other])
+        if done is not None:
+            rows = rows.join(done.select("transaction"), "transaction", "left_anti")
+        upsert_first_write(rows, out[status], partition_by=None)
+    return out
+
+
+def read_store(spark: SparkSession, path: str):
+    from evlink.operators.persist import read_store as read
+    return read(spark, path)
