@@ -16,8 +16,10 @@ def hour_of(ts: Column) -> Column:
 
 
 def wire_timestamp(ts: Column) -> Column:
-    """Naive ISO-8601 text with microseconds, as the correlator's messages carry it."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    """Naive ISO-8601 text of the UTC time with microseconds, as the correlator's messages carry
+    it, whatever the session time zone."""
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
 def order_key(ts: str = "ts", topic: str = "topic", partition: str = "partition",
