@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from evlink.operators.context import current_context
 from evlink.operators.correlate import result_columns
-from evlink.plans.correlation import events
+from evlink.plans.correlation import raw_events
 from evlink.plans.tables import EVENT_MESSAGES, TXN_CONTEXT, load, table_path
 from evlink.session import new_work_dir
 from evlink.spec import DEFAULT_SPEC
@@ -47,7 +47,8 @@ class CorrelatorRun:
         q = self.job.run_available()
         self.progress += q.recentProgress
         self.open_state = self._state_rows()
-        self.as_of = events(spark, root).agg(F.max("ts")).collect()[0][0]
+        # Copies of a record do not change the latest time, so no shuffle by record id.
+        self.as_of = raw_events(spark, root).agg(F.max("ts")).collect()[0][0]
         q = self.job.drain(self.as_of)
         self.progress += q.recentProgress
         self.intake.awaitTermination()

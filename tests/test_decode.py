@@ -52,3 +52,16 @@ def test_unknown_topic_and_copies(spark):
 def test_exact_copies_decode_once(spark):
     m = _msgs(spark, [json.dumps({"transaction": "t1", "log": "x"})])
     assert decode_events(m.unionByName(m)).count() == 1
+
+
+def test_union_sources_keeps_duplicates_and_sets_topics(spark):
+    from evlink.sources.messages import union_sources
+    import datetime as dt
+    ts = dt.datetime(2024, 1, 1)
+    ddl = "key binary, value binary, partition int, offset long, timestamp timestamp, timestampType int"
+    a = spark.createDataFrame([(None, b'{"transaction":"t1","log":"a"}', 0, 1, ts, 0)], ddl)
+    b = spark.createDataFrame([(None, b'{"transaction":"t1","log":"b"}', 0, 1, ts, 0)], ddl)
+    merged = union_sources({"TypeA": a, "TypeB": b, "TypeC": b})
+    assert merged.count() == 3
+    ev = decode_events(merged, dedupe=False)
+    assert sorted(r.event_type for r in ev.collect()) == ["TypeA", "TypeB", "TypeC"]
