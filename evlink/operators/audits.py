@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evlink.functions.ids import canonical_transaction
-from evlink.functions.timecols import hour_of, micros, order_key
-from evlink.operators.correlate import TX, _first_col, result_columns
+from evlink.functions.timecols import hour_of, micros
+from evlink.operators.correlate import TX, _first_col
 from evlink.spec import (
     DEFAULT_SPEC, STATUS_COMPLETE, STATUS_EXPIRED, STATUS_PENDING, CorrelationSpec,
 )

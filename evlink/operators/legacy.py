@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evlink.functions.payload import json_field_kind, json_text, parse_payload, utf8
+from evlink.functions.payload import json_field_kind, parse_payload, utf8
 from evlink.spec import (
     COMPLETE_TOPIC, DEFAULT_SPEC, EXPIRED_TOPIC, STATUS_COMPLETE, STATUS_EXPIRED, CorrelationSpec,
 )
