@@ -7,8 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the operators assume: UTC session time zone (hours are truncated in UTC and wire
-# timestamps are written without a zone) and adaptive execution with skew splitting.
+# timestamps are written without a zone), adaptive execution with skew splitting, removal of
+# checkpoint files once nothing refers to them, and RocksDB for streaming state.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
