@@ -6,11 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evlink.llm.licenses import find_licenses
 from evlink.llm.line_quality import rate_documents, train_line_model
 from evlink.llm.mixing import cycling_weights, mix_sources
 from evlink.llm.near_duplicates import near_duplicates
+from evlink.llm.neighbours import nearest
 from evlink.llm.packing import pack_documents
 from evlink.llm.repeats import without_repeats
+from evlink.llm.resharding import reshard
+from evlink.llm.token_counts import count_tokens
 from evlink.llm.tokens import tokenizer_file
 
 
@@ -47,3 +51,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_documents(read(spark, folder, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def field_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, by the field they come from."""
+    return count_tokens(read(spark, folder, "documents"), ["source", "lang", "text"], tokenizer_file())
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses whose usual notice stands in a document."""
+    return find_licenses(read(spark, folder, "documents"))
+
+
+def equal_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty shards of near equal bytes, made from forty that were dealt out by a hash of the text."""
+    text = F.coalesce("text", F.lit(""))
+    placed = reshard(read(spark, folder, "documents"), F.pmod(F.crc32(text), F.lit(40)), 40)
+    return placed.select("doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+                         "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every vector whose id is divisible by 20, among all vectors."""
+    return nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -43,7 +43,8 @@ class Encoder:
                                          special_tokens={}).encode_ordinary
         self._ids: dict[str, bytes] = {}
         self.id_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        for token, i in ranks.items():
+        self.bytes_of = {i: t for t, i in ranks.items()}
+        for i, token in self.bytes_of.items():
             self.id_bytes[i] = len(token)
 
     def encode(self, text: str) -> np.ndarray:

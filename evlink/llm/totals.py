@@ -12,9 +12,10 @@ def random_key(seed: int, *columns: Column) -> Column:
 
 
 def with_running_total(rows: DataFrame, group: str, key: str, values: dict[str, str],
-                       ties: list[str] | None = None) -> DataFrame:
+                       ties: list[str] | None = None, first: str | None = None) -> DataFrame:
     """Add, for each ``values`` entry {new column: column to sum}, the sum over the group's rows
-    that sort before this one by ``key`` (see ``random_key``) and then ``ties``.
+    that sort before this one by ``first`` (an optional column of few, not negative integers),
+    ``key`` (see ``random_key``) and then ``ties``.
 
     No group is sorted in one task: each is cut into equal ranges of its uniform keys, one per
     shuffle partition. The ranges' sums are added up first, then the rows of each range.
@@ -23,6 +24,8 @@ def with_running_total(rows: DataFrame, group: str, key: str, values: dict[str,
     spark = rows.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     span = F.shiftright((F.shiftright(key, 33) + (1 << 30)) * F.lit(ranges), 31).cast("int")
+    if first:
+        span = span + F.col(first) * ranges
     rows = rows.withColumn("_range", span)
     sums = rows.groupBy(group, "_range").agg(*[F.sum(v).alias(f"_{c}") for c, v in values.items()])
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
