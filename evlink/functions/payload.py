@@ -27,11 +27,49 @@ def utf8(binary: Column) -> Column:
     return binary.cast("string")
 
 
+def parse_json(text: Column) -> Column:
+    """The text as a variant, or null unless all of it is one JSON value in valid UTF-8.
+
+    The parser stops after the first value, so the text is parsed as the first of two array
+    elements: anything that follows the value breaks the array or makes it longer. An object that
+    repeats a key is not valid.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    alone = F.variant_get(pair, "$[1]", "variant").isNotNull() & F.variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(F.is_valid_utf8(text) & alone, F.variant_get(pair, "$[0]", "variant"))
+
+
 def parse_payload(text: Column) -> tuple[Column, Column]:
     """(variant, is_object): the parsed payload, and whether it is a JSON object."""
-    parsed = F.try_parse_json(text)
-    is_object = parsed.isNotNull() & text.rlike(_OBJECT_START)
-    return parsed, is_object
+    parsed = parse_json(text)
+    return parsed, parsed.isNotNull() & text.rlike(_OBJECT_START)
+
+
+# Strings, brackets and separators, other values, and white space.
+_JSON_PIECES = r'''("(?:[^"\\]++|\\.)*+"|[{}\[\]:,]|[^\s"{}\[\]:,]++|\s++)'''
+
+
+def written_value(text: Column, field: str) -> Column:
+    """The text of a top-level field's value exactly as it stands in a JSON object.
+
+    Walks the object's pieces with the depth they stand at. Null when no key is spelled like
+    ``field``.
+    """
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("key"), F.lit(False).alias("inside"),
+                     F.lit(None).cast("string").alias("value"))
+
+    def step(s: Column, piece: Column) -> Column:
+        top = s["depth"] == 1
+        ends = top & piece.isin(",", "}")
+        starts = top & (piece == ":") & (s["key"] == f'"{field}"') & ~s["inside"]
+        return F.struct(
+            (s["depth"] + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)).alias("depth"),
+            F.when(top & piece.startswith('"') & ~s["inside"], piece).otherwise(s["key"]).alias("key"),
+            (starts | (s["inside"] & ~ends)).alias("inside"),
+            F.when(starts, F.lit("")).when(s["inside"] & ~ends, F.concat(s["value"], piece)).otherwise(s["value"]).alias("value"))
+
+    pieces = F.regexp_extract_all(text, F.lit(_JSON_PIECES), F.lit(1))
+    return F.aggregate(pieces, start, step, lambda s: F.btrim(s["value"], F.lit(" \t\r\n")))
 
 
 def json_field_kind(parsed: Column, field: str) -> Column:
@@ -50,11 +88,11 @@ def json_string_field(parsed: Column, field: str) -> Column:
 
 def json_text(text: Column, parsed: Column, field: str) -> Column:
     """A field as text: strings as they are, null for JSON null or a missing field, and any
-    other value as its compact JSON text in the key order it was written in."""
+    other value as its JSON text as written."""
     kind = json_field_kind(parsed, field)
     return (F.when(kind.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
             .when(kind == "STRING", F.variant_get(parsed, f"$.{field}", "string"))
-            .otherwise(F.from_json(text, f"`{field}` STRING").getField(field)))
+            .otherwise(F.coalesce(written_value(text, field), F.from_json(text, f"`{field}` STRING").getField(field))))
 
 
 def payload_verdict(topic_ok: Column, value: Column, is_object: Column, tx_kind: Column,

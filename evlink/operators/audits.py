@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from evlink.functions.ids import canonical_transaction
 from evlink.functions.timecols import hour_of, micros
 from evlink.operators.correlate import TX, _first_col
+from evlink.functions.payload import parse_json
 from evlink.spec import (
     DEFAULT_SPEC, STATUS_COMPLETE, STATUS_EXPIRED, STATUS_PENDING, CorrelationSpec,
 )
@@ -248,7 +249,7 @@ def log_length_by_type(events: DataFrame) -> DataFrame:
 def key_mismatch(events_with_key: DataFrame) -> DataFrame:
     """Records whose message key is missing or is not the payload id as a JSON string."""
     key = F.col("key").cast("string")
-    parsed = F.try_parse_json(key)
+    parsed = parse_json(key)
     kind_of_key = F.schema_of_variant(parsed)
     as_json_string = F.when(kind_of_key == "STRING", F.variant_get(parsed, "$", "string"))
     matches = key.isNotNull() & as_json_string.isNotNull() & (as_json_string == F.col(TX))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evlink.functions.payload import json_field_kind, parse_payload, utf8
+from evlink.functions.payload import json_field_kind, parse_payload, utf8, written_value
 from evlink.spec import (
     COMPLETE_TOPIC, DEFAULT_SPEC, EXPIRED_TOPIC, STATUS_COMPLETE, STATUS_EXPIRED, CorrelationSpec,
 )
@@ -26,7 +26,15 @@ def _text(text, parsed, name: str):
     kind = _kind(parsed, name)
     return (F.when(kind.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
             .when(kind == "STRING", F.variant_get(parsed, f"${_field(name)}", "string"))
-            .otherwise(F.from_json(text, f"`{name}` STRING").getField(name)))
+            .otherwise(F.coalesce(written_value(text, name), F.from_json(text, f"`{name}` STRING").getField(name))))
+
+
+_NAIVE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+
+
+def _utc_time(text):
+    """A full date and time without a zone, read as UTC whatever the session's zone; else null."""
+    return F.when(text.rlike(_NAIVE_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def decoded_emissions(records: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
@@ -56,7 +64,7 @@ def decoded_emissions(records: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC)
     completed = F.try_variant_get(j, "$.completed", "boolean")
     return df.select(*RECORD_ID, "timestamp", "ok", TX, status.alias("status"), *cols,
                      n_slots.cast("int").alias("n_slots"),
-                     F.try_to_timestamp(ts_text).alias("emitted_ts"), completed.alias("completed"),
+                     _utc_time(ts_text).alias("emitted_ts"), completed.alias("completed"),
                      F.col("_text").alias("raw_value"))
 
 

@@ -37,6 +37,7 @@ def upsert_first_write(rows: DataFrame, path: str, key: str | list[str] = "trans
     return new
 
 
-def stored_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The store read back with ``columns`` in order (partition columns come last on disk)."""
-    return spark.read.parquet(path).select(*columns)
+def stored_rows(rows: DataFrame, path: str) -> DataFrame:
+    """The store that ``rows`` were written to, read back with their columns. The schema is theirs,
+    so a store without any rows reads as empty."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -134,8 +134,9 @@ def type_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_transactions_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct transactions per input topic and hour (HyperLogLog++)."""
-    ev = events(spark, root)
+    """Approximate distinct transactions per input topic and hour (HyperLogLog++). Copies of a
+    record do not change the count, so none are removed."""
+    ev = events(spark, root, dedupe=False)
     return ev.groupBy("topic", hour_of(F.col("ts")).alias("hour")).agg(
         F.approx_count_distinct("transaction", 0.01).cast("double").alias("approx_transactions"))
 

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlink.operators import correlate as corr
+from evlink.operators.persist import read_store, upsert_first_write
 from evlink.plans.tables import EVENT_MESSAGES, load
-from evlink.sources.messages import EVENT_COLUMNS, decode_events as decode
+from evlink.session import new_work_dir
+from evlink.sources.messages import EVENT_COLUMNS, RECORD_ID, decode_events as decode, rejected_records
+from evlink.sources.messages import validate_messages as verdicts
 from evlink.spec import DEFAULT_SPEC, STATUS_COMPLETE, STATUS_EXPIRED, CorrelationSpec
 
 
@@ -87,40 +90,53 @@ def key_by_transaction(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct input record with its verdict and copy count."""
-    from evlink.sources.messages import validate_messages as validate
-    return validate(messages(spark, root))
+    return verdicts(messages(spark, root))
+
+
+def correlate_and_store(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The correlator's whole batch job: quarantine what does not decode, store closed records, and
+    return one complete, expired or pending record per transaction."""
+    results = correlate_messages(spark, root).checkpoint(eager=True)
+    store_outputs(messages(spark, root), results, out_dir or new_work_dir(spark, "correlator"))
+    return results
+
+
+def validate_and_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct input record with its verdict; rejects are stored once each, with their text."""
+    quarantine(messages(spark, root), out_dir or new_work_dir(spark, "quarantine"))
+    return validate_messages(spark, root)
 
 
 def run_batch_correlator(spark: SparkSession, root: str, out_dir: str,
                          as_of: datetime | None = None, spec: CorrelationSpec = DEFAULT_SPEC
                          ) -> dict[str, str]:
-    """The correlator as a batch job over one data folder, writing its outputs.
+    """The correlator as a batch job over one data folder. Returns the folders of its outputs."""
+    results = correlate_messages(spark, root, as_of, spec).checkpoint(eager=True)
+    return store_outputs(messages(spark, root), results, out_dir, spec)
+
+
+def quarantine(records: DataFrame, path: str, spec: CorrelationSpec = DEFAULT_SPEC) -> None:
+    """Store every record of the required topics that does not decode, once."""
+    upsert_first_write(rejected_records(records, spec), path, key=RECORD_ID, partition_by=None)
+
+
+def store_outputs(records: DataFrame, results: DataFrame, out_dir: str,
+                  spec: CorrelationSpec = DEFAULT_SPEC) -> dict[str, str]:
+    """Write the correlator's outputs.
 
     * ``quarantine``: every record of the required topics that does not decode, with its
       verdict and raw text, once per record;
     * ``complete`` and ``expired``: closed records, each transaction written at most once over
       any number of runs (a stored transaction keeps its first record);
     * pending transactions are not written; a later run over more input settles them.
-
-    Returns the output folders.
     """
-    from evlink.operators.persist import upsert_first_write
-    from evlink.sources.messages import rejected_records
-    out = {"quarantine": f"{out_dir}/quarantine", "complete": f"{out_dir}/complete",
-           "expired": f"{out_dir}/expired"}
-    upsert_first_write(rejected_records(messages(spark, root), spec),
-                       out["quarantine"], key=["topic", "partition", "offset"], partition_by=None)
-    results = correlate_messages(spark, root, as_of, spec).checkpoint(eager=True)
+    out = {name: f"{out_dir}/{name}" for name in ("quarantine", "complete", "expired")}
+    quarantine(records, out["quarantine"], spec)
     # A transaction is stored under one status only: the other output is checked first.
     for status, other in ((STATUS_COMPLETE, STATUS_EXPIRED), (STATUS_EXPIRED, STATUS_COMPLETE)):
         rows = results.where(F.col("status") == status)
-        done = read_store(spark, out[other])
+        done = read_store(results.sparkSession, out[other])
         if done is not None:
             rows = rows.join(done.select("transaction"), "transaction", "left_anti")
         upsert_first_write(rows, out[status], partition_by=None)
     return out
-
-
-def read_store(spark: SparkSession, path: str):
-    from evlink.operators.persist import read_store as read
-    return read(spark, path)

@@ -27,9 +27,12 @@ def changes(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, TXN_CONTEXT)
 
 
-def merge_context_cdc(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed attribute table after applying the change log (latest change wins)."""
-    return C.merge_changes(changes(spark, root))
+def merge_context_cdc(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Apply the change log to the keyed attribute table (latest change wins, deletes remove their
+    rows) and return the table's new version."""
+    log = changes(spark, root)
+    version = C.apply_changes(spark, log, table or new_work_dir(spark, "context"))
+    return spark.read.schema(C.merge_changes(log).schema).parquet(version)
 
 
 def context_history(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +76,7 @@ def emit_wire_records(spark: SparkSession, root: str) -> DataFrame:
     msgs = W.encode_records(detail(spark, root))
     out = new_work_dir(spark, "emit_wire_records")
     W.write_messages(msgs, out)
-    return spark.read.json(out).select("topic", "key", "value")
+    return spark.read.schema(msgs.schema).json(out).select("topic", "key", "value")
 
 
 def publish_by_type(spark: SparkSession, root: str) -> DataFrame:
@@ -81,8 +84,7 @@ def publish_by_type(spark: SparkSession, root: str) -> DataFrame:
     msgs = W.publish_by_type(events(spark, root))
     out = new_work_dir(spark, "publish_by_type")
     W.write_messages(msgs, out)
-    return spark.read.json(out).select("topic", "key", "value", "src_topic",
-                                       F.col("src_partition").cast("int"), "src_offset")
+    return spark.read.schema(msgs.schema).json(out).select(*msgs.columns)
 
 
 def persist_results(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -90,7 +92,7 @@ def persist_results(spark: SparkSession, root: str, store: str | None = None) ->
     store = store or new_work_dir(spark, "persist_results")
     closed = correlate_messages(spark, root).where(F.col("status").isin(*CLOSED))
     upsert_first_write(closed, store)
-    return stored_rows(spark, store, corr.result_columns())
+    return stored_rows(closed.select(*corr.result_columns()), store)
 
 
 def enrich_and_persist(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -98,7 +100,7 @@ def enrich_and_persist(spark: SparkSession, root: str, store: str | None = None)
     store = store or new_work_dir(spark, "enrich_and_persist")
     closed = enrich_results(spark, root).where(F.col("status").isin(*CLOSED))
     upsert_first_write(closed, store)
-    return stored_rows(spark, store, ENRICHED_COLUMNS)
+    return stored_rows(closed.select(*ENRICHED_COLUMNS), store)
 
 
 def sample_results_by_status(spark: SparkSession, root: str, fraction: float = 0.01,
@@ -130,15 +132,16 @@ def persist_emitted_records(spark: SparkSession, root: str, store: str | None =
     """
     base = store or new_work_dir(spark, "persist_emitted_records")
     all_rows = L.decoded_emissions(emitted(spark, root))
-    all_rows.where(~F.col("ok")).select("topic", "partition", "offset", "raw_value") \
-        .write.mode("append").parquet(f"{base}/undecodable")
+    record = ["topic", "partition", "offset"]
+    upsert_first_write(all_rows.where(~F.col("ok")).select(*record, "raw_value"), f"{base}/undecodable",
+                       key=record, partition_by=None)
     decoded = all_rows.where(F.col("ok"))
-    L.repeated_emissions(decoded).select("topic", "partition", "offset", "transaction") \
-        .write.mode("append").parquet(f"{base}/repeats")
+    upsert_first_write(L.repeated_emissions(decoded).select(*record, "transaction"), f"{base}/repeats",
+                       key=record, partition_by=None)
     first = L.first_emissions(decoded)
     upsert_first_write(first, f"{base}/store")
     cols = ["transaction", "status", *DEFAULT_SPEC.slots, "emitted_ts", "stored_from"]
-    return stored_rows(spark, f"{base}/store", cols)
+    return stored_rows(first.select(*cols), f"{base}/store")
 
 
 def reconcile_legacy_outputs(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,7 @@ def correlate_message_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_persist(spark: SparkSession, root: str) -> DataFrame:
     """The correlator's output folder (partitioned by status) read back."""
     run = correlator_run(spark, root)
-    return spark.read.parquet(run.job.results_dir).select(*result_columns())
+    return run.job.results().select(*result_columns())
 
 
 def stream_late_events(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +136,7 @@ def stream_hourly_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Hourly windows of closed records, each written once its window has closed."""
     run = correlator_run(spark, root)
     work = new_work_dir(spark, "hourly")
-    schema = spark.read.parquet(run.job.results_dir).select(*result_columns()).schema
+    schema = run.job.results().select(*result_columns()).schema
     control_dir = f"{work}/control"
     spark.createDataFrame([], schema).write.parquet(control_dir)
     stream = D.results_stream(spark, run.job.results_dir, schema).select(*result_columns())
@@ -155,7 +155,7 @@ def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Closed records streamed from the correlator, joined with current attributes."""
     run = correlator_run(spark, root)
     work = new_work_dir(spark, "stream_enrich")
-    schema = spark.read.parquet(run.job.results_dir).select(*result_columns()).schema
+    schema = run.job.results().select(*result_columns()).schema
     stream = D.results_stream(spark, run.job.results_dir, schema).select(*result_columns())
     ctx = current_context(load(spark, root, TXN_CONTEXT))
     D.start_file_sink(D.enrich_stream(stream, ctx), f"{work}/out", f"{work}/checkpoint") \

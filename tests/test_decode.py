@@ -8,7 +8,7 @@ DDL = "key binary, value binary, topic string, partition int, offset long, times
 def _msgs(spark, values, topic="Events-TypeA"):
     import datetime as dt
     ts = dt.datetime(2024, 1, 1)
-    rows = [(None, None if v is None else v.encode(), topic, 0, i, ts, 0) for i, v in enumerate(values)]
+    rows = [(None, v.encode() if isinstance(v, str) else v, topic, 0, i, ts, 0) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, DDL)
 
 
@@ -65,3 +65,15 @@ def test_union_sources_keeps_duplicates_and_sets_topics(spark):
     assert merged.count() == 3
     ev = decode_events(merged, dedupe=False)
     assert sorted(r.event_type for r in ev.collect()) == ["TypeA", "TypeB", "TypeC"]
+
+
+def test_payload_text_is_kept_and_checked_exactly(spark):
+    logs = ["12.10", "1e2", "123456789012345678901.50", '{"a" : "\\u00e9\\"}", "b":[1, {"log": 2}]}', "[1,  2]", "true"]
+    values = [('{"x":{"log":0}, "log" : %s , "transaction":"t"}' % v).encode() for v in logs]
+    rows = decode_events(_msgs(spark, values)).orderBy("offset").collect()
+    assert [r.log for r in rows] == logs
+    good = b'{"log":"a","transaction":"t"}'
+    bad = [good + b" x", good + b"}", good + good, good + b",0", b'{"log":"\xff","transaction":"t"}',
+           b'{"log":1,"log":2,"transaction":"t"}']  # a repeated key is not valid JSON here
+    got = {r.offset: r.verdict for r in validate_messages(_msgs(spark, bad + [good + b" \n"])).collect()}
+    assert [got[o] for o in sorted(got)] == ["malformed"] * len(bad) + ["ok"]
