@@ -22,7 +22,7 @@ rec AS (
   SELECT json_extract_string(j, '$.transaction') AS "transaction",
          substr(topic, 8) AS event_type,
          CASE json_type(j, '$.log') WHEN 'VARCHAR' THEN json_extract_string(j, '$.log')
-              WHEN 'NULL' THEN NULL ELSE regexp_extract(txt, '"log"[ ]*:[ ]*([{][^{}]*[}]|[^,{} ]+)', 1) END AS log,
+              WHEN 'NULL' THEN NULL ELSE nullif(regexp_extract(txt, '"log"[ ]*:[ ]*([{][^{}]*[}]|[^,{} ]+)', 1), '') END AS log,
          ts, topic, "partition", "offset", key
   FROM obj
   WHERE json_type(j, '$.transaction') = 'VARCHAR' AND json_extract_string(j, '$.transaction') <> ''
