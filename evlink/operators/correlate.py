@@ -12,7 +12,7 @@ gap (``t_gap``) and at the event that first covers every type (``t_cover``). Bot
 from small summaries, so no task ever holds a whole transaction:
 
 1. Cut event time into buckets no wider than the timeout. Summarise each (transaction,
-   bucket, type) cell, first order key and last time, with map-side partial aggregation, so
+   bucket), first order key of each type and last time, with map-side partial aggregation, so
    only small summaries are shuffled.
 2. Per transaction, a window over its bucket rows (one per slice of time, not per event) finds
    the first bucket that starts after a gap, and the first arrival of each type. No gap inside a
@@ -88,23 +88,14 @@ def bucket_bounds(scoped: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
                   with_counts: bool = False) -> DataFrame:
     """One row per (transaction, bucket) with the transaction's acceptance bounds.
 
-    Built from map-side partial aggregates, so only small cell summaries are shuffled.
+    Built from ``bucket_summary``, so only small summaries are shuffled.
     ``_t_gap``: order key of the first event that follows a gap longer than the timeout (null if
     none). ``_t_cover``: order key of the event that first covers every type (null if never).
     ``_first_<type>``: first event of each type. ``_prev_last``: time of the last event in
     earlier buckets. ``_b_last``: time of the bucket's last event. With ``with_counts``,
     ``_n_before`` counts the distinct records in earlier buckets.
     """
-    cell_aggs = [F.min("_k").alias("_c_first"), F.max("ts").alias("_c_last")]
-    if with_counts:
-        cell_aggs.append(F.count_distinct("topic", "partition", "offset").alias("_c_n"))
-    cells = _keyed(scoped, spec).groupBy(TX, "_bucket", "event_type").agg(*cell_aggs)
-    bucket_aggs = [F.min("_c_first").alias("_b_first"), F.max("_c_last").alias("_b_last"),
-                   *[F.min(F.when(F.col("event_type") == t, F.col("_c_first"))).alias(_first_col(t))
-                     for t in spec.types]]
-    if with_counts:
-        bucket_aggs.append(F.sum("_c_n").alias("_b_n"))
-    per_bucket = cells.groupBy(TX, "_bucket").agg(*bucket_aggs)
+    per_bucket = bucket_summary(scoped, spec, with_counts)
     ordered = Window.partitionBy(TX).orderBy("_bucket")
     whole = Window.partitionBy(TX)
     pb = (per_bucket
@@ -292,18 +283,22 @@ def key_by_transaction(events: DataFrame) -> DataFrame:
         F.count_distinct("topic", "partition").alias("n_partitions"))
 
 
-def bucket_summary(scoped: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
+def bucket_summary(scoped: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
+                   with_counts: bool = False) -> DataFrame:
     """Per (transaction, bucket): first order key, last time, and first order key of each type.
 
     Built with map-side partial aggregation; valid for any timeout at least as wide as the
-    buckets of ``scoped``.
+    buckets of ``scoped``. With ``with_counts``, ``_b_n`` counts distinct records: their ids are
+    shuffled by (transaction, bucket), where copies meet and the aggregate follows in place.
     """
-    cells = _keyed(scoped, spec).groupBy(TX, "_bucket", "event_type").agg(
-        F.min("_k").alias("_c_first"), F.max("ts").alias("_c_last"))
-    return cells.groupBy(TX, "_bucket").agg(
-        F.min("_c_first").alias("_b_first"), F.max("_c_last").alias("_b_last"),
-        *[F.min(F.when(F.col("event_type") == t, F.col("_c_first"))).alias(_first_col(t))
-          for t in spec.types])
+    aggs = [F.min("_k").alias("_b_first"), F.max("ts").alias("_b_last"),
+            *[F.min(F.when(F.col("event_type") == t, F.col("_k"))).alias(_first_col(t))
+              for t in spec.types]]
+    if with_counts:
+        scoped = (scoped.select(TX, "_bucket", "event_type", "ts", "topic", "partition", "offset")
+                  .repartition(TX, "_bucket").distinct())
+        aggs.append(F.count(F.lit(1)).alias("_b_n"))
+    return _keyed(scoped, spec).groupBy(TX, "_bucket").agg(*aggs)
 
 
 def status_from_summary(summary: DataFrame, spec: CorrelationSpec, as_of_us: Column) -> DataFrame:

@@ -7,7 +7,6 @@ correlator per data folder and session is shared by the jobs that read its outpu
 
 from __future__ import annotations
 
-import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,17 +39,13 @@ class CorrelatorRun:
                                        f"{self.work}/intake_checkpoint")
         self.job = CorrelatorJob(spark, read_message_stream(spark, path), self.work,
                                  lateness=LATENESS)
-        self.progress = []
-        q = self.job.run_available()
-        self.progress += q.recentProgress
+        self.job.run_available()
         # A stop and a restart on the same checkpoint: nothing is lost or repeated.
-        q = self.job.run_available()
-        self.progress += q.recentProgress
+        self.job.run_available()
         self.open_state = self._state_rows()
         # Copies of a record do not change the latest time, so no shuffle by record id.
         self.as_of = raw_events(spark, root).agg(F.max("ts")).collect()[0][0]
-        q = self.job.drain(self.as_of)
-        self.progress += q.recentProgress
+        self.job.drain(self.as_of)
         self.intake.awaitTermination()
 
     def _state_rows(self) -> DataFrame:
@@ -116,20 +111,7 @@ def stream_state_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def stream_consumer_progress(spark: SparkSession, root: str) -> DataFrame:
     """One row per micro-batch of the correlator: input rows, committed source offsets and
     watermark."""
-    run = correlator_run(spark, root)
-    rows = []
-    for p in run.progress:
-        for i, src in enumerate(p["sources"]):
-            rows.append((p["id"], p["runId"], p["batchId"], p["timestamp"], i, src["description"],
-                         json.dumps(src.get("startOffset")), json.dumps(src.get("endOffset")),
-                         int(src.get("numInputRows", 0)),
-                         (p.get("eventTime") or {}).get("watermark")))
-    schema = ("query_id string, run_id string, batch_id long, batch_time string, source_index int, "
-              "source string, start_offset string, end_offset string, num_input_rows long, "
-              "watermark string")
-    df = spark.createDataFrame(rows, schema)
-    return (df.withColumn("batch_time", F.to_timestamp("batch_time"))
-              .withColumn("watermark", F.to_timestamp("watermark")))
+    return correlator_run(spark, root).job.progress()
 
 
 def stream_hourly_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -165,10 +147,10 @@ def stream_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def correlate_processing_time(spark: SparkSession, root: str) -> DataFrame:
     """The correlator on the processing clock: transactions expire two minutes of processing
-    time after their last event, the behaviour of a wall-clock correlator. A bounded run emits the
-    complete records it found and any expiries that fell due while it ran."""
+    time after their last event, the behaviour of a wall-clock correlator. The run ends once the
+    timeout has passed since the last input, so every transaction is complete or expired."""
     work = new_work_dir(spark, "processing_time")
     path = table_path(root, EVENT_MESSAGES)
     job = CorrelatorJob(spark, read_message_stream(spark, path), work, time_mode="processing")
-    job.run_until_idle()
+    job.run_until_expired()
     return job.results()

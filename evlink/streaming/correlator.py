@@ -9,16 +9,18 @@ replayed after a failure overwrites its own files and never duplicates rows:
 * ``late/batch=<id>``: events that arrived after their transaction closed;
 * ``dropped/batch=<id>``: rows that arrived too late to be placed in event-time order.
 
-A bounded replay ends with ``drain``: a control row that moves the watermark just past the last
+A bounded replay ends with ``drain``: a control time that moves the watermark just past the last
 event time, so the final outcome equals the batch correlator's with ``as_of`` at that time.
-Rows older than the watermark horizon are discarded by Spark before the operator sees them;
-``dropped_by_spark`` sums that count from the query progress.
+``progress`` reports every micro-batch that a run of the job has done.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from datetime import datetime, timedelta
+import time
+from collections.abc import Callable, Iterable
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +28,17 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from evlink.functions.timecols import micros
-from evlink.sources.messages import MESSAGE_SCHEMA, decode_events
+from evlink.sources.messages import MESSAGE_SCHEMA, RECORD_ID, decode_events
 from evlink.spec import DEFAULT_SPEC, CorrelationSpec
 from evlink.streaming.processor import (
     KIND_DROPPED, KIND_LATE, KIND_RESULT, make_event_time_processor,
     make_processing_time_processor, output_ddl, processing_state_ddl, state_ddl,
 )
 
-EVENT_DDL = ("transaction string, event_type string, log string, ts timestamp, topic string, "
-             "partition int, offset long")
-# Transaction id of control rows; they move the watermark and are never correlated.
-CONTROL_ID = "\u0000control"
+CONTROL_DDL = "ts timestamp"
+PROGRESS_DDL = ("query_id string, run_id string, batch_id long, batch_time timestamp, source_index int, "
+                "source string, start_offset string, end_offset string, num_input_rows long, "
+                "watermark timestamp")
 
 
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -54,51 +56,43 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
-def with_control(events: DataFrame, control: DataFrame) -> DataFrame:
-    return events.select(*[c.split(" ")[0] for c in EVENT_DDL.split(", ")]).unionByName(control)
-
-
-DEFAULT_HORIZON = timedelta(days=30)
-
-
 def correlate_stream(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
                      lateness: timedelta = timedelta(minutes=10), time_mode: str = "event",
                      closed_retention: timedelta | None = None,
-                     horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
-    """Streaming correlation of decoded events (rows of ``EVENT_DDL``).
+                     control: DataFrame | None = None) -> DataFrame:
+    """Streaming correlation of decoded events (see ``decode_events``); those without a time
+    are ignored.
 
     ``lateness``: how far behind the latest event time a row may arrive and still be placed in
-    order; events are applied, and idle transactions expired, that long after the fact.
-    ``horizon``: the delay declared to Spark's watermark. Spark silently discards rows older
-    than that; all others reach the operator, which reports those it cannot place.
+    order; events are applied, and idle transactions expired, that long after the fact. Older
+    rows still reach the operator, which reports those it cannot place. ``control``: a stream of
+    times (``CONTROL_DDL``) that move the watermark as an event of that time would.
 
     Returns the operator's output rows: ``kind`` 'result', 'late' or 'dropped' (see
     ``evlink.streaming.processor``), with times as TIMESTAMP columns ``last_seen`` and ``ts``.
     ``time_mode`` 'processing' expires transactions after ``spec.ttl`` of processing time.
     """
     types, slots = list(spec.types), list(spec.slots)
-    horizon_s = int(horizon.total_seconds())
-    df = (events.withWatermark("ts", f"{horizon_s} seconds") if time_mode == "event"
-          else events)
-    # One predicate that reads the event-time column: Catalyst keeps it above the watermark,
-    # so control rows still move the watermark before they are removed.
-    keep = F.when(F.col("ts").isNotNull(),
-                  (F.col("transaction") != F.lit(CONTROL_ID)) & F.col("event_type").isin(types)
-                  ).otherwise(F.lit(False))
-    df = (df.where(keep)
-            .select("transaction", micros(F.col("ts")).alias("ts_us"), "topic", "partition",
-                    "offset", "event_type", "log", "ts"))
+    columns = ["transaction", micros(F.col("ts")).alias("ts_us"), "topic", "partition", "offset",
+               "event_type", "log"]
+    df = events.where(F.col("ts").isNotNull() & F.col("event_type").isin(types))
     if time_mode == "event":
+        # Spark discards rows whose event time is behind the watermark. So each event comes twice:
+        # once with its time as the clock, which moves the watermark and ends there, and once
+        # without a clock, which is never too old to reach the operator.
+        df = df.withColumn("clock", F.explode(F.array("ts", F.lit(None))))
+        if control is not None:
+            df = df.unionByName(control.withColumn("clock", F.col("ts")), allowMissingColumns=True)
+        df = (df.withWatermark("clock", f"{int(lateness.total_seconds() * 1000)} milliseconds")
+                .where(F.col("clock").isNull()).select(*columns, "clock"))
         retention_ms = None if closed_retention is None else int(closed_retention.total_seconds() * 1000)
-        fn = make_event_time_processor(types, slots, spec.ttl_us,
-                                       int(lateness.total_seconds() * 1000), horizon_s * 1000,
-                                       retention_ms)
+        fn = make_event_time_processor(types, slots, spec.ttl_us, retention_ms)
         out = df.groupBy("transaction").applyInPandasWithState(
             fn, output_ddl(slots), state_ddl(len(types)), "append",
             GroupStateTimeout.EventTimeTimeout)
     elif time_mode == "processing":
         fn = make_processing_time_processor(types, slots, spec.ttl_us // 1000)
-        out = df.groupBy("transaction").applyInPandasWithState(
+        out = df.select(*columns).groupBy("transaction").applyInPandasWithState(
             fn, output_ddl(slots), processing_state_ddl(len(types)), "append",
             GroupStateTimeout.ProcessingTimeTimeout)
     else:
@@ -121,21 +115,19 @@ class CorrelatorJob:
 
     def __init__(self, spark: SparkSession, messages: DataFrame, work_dir: str,
                  spec: CorrelationSpec = DEFAULT_SPEC, lateness: timedelta = timedelta(minutes=10),
-                 time_mode: str = "event", closed_retention: timedelta | None = None,
-                 horizon: timedelta = DEFAULT_HORIZON):
+                 time_mode: str = "event", closed_retention: timedelta | None = None):
         self.spark = spark
         self.spec = spec
         self.work_dir = work_dir.rstrip("/")
         self.lateness = lateness
         self.control_dir = f"{self.work_dir}/control"
-        if time_mode == "event" and not self._exists(self.control_dir):
-            spark.createDataFrame([], EVENT_DDL).write.mode("append").parquet(self.control_dir)
-        events = decode_events(messages, spec, dedupe=False)
+        control = None
         if time_mode == "event":
-            control = spark.readStream.schema(EVENT_DDL).parquet(self.control_dir)
-            events = with_control(events, control)
-        self.output = correlate_stream(events, spec, lateness, time_mode, closed_retention,
-                                       horizon)
+            if not self._exists(self.control_dir):
+                spark.createDataFrame([], CONTROL_DDL).write.mode("append").parquet(self.control_dir)
+            control = spark.readStream.schema(CONTROL_DDL).parquet(self.control_dir)
+        events = decode_events(messages, spec, dedupe=False)
+        self.output = correlate_stream(events, spec, lateness, time_mode, closed_retention, control)
 
     def _exists(self, path: str) -> bool:
         try:
@@ -156,6 +148,10 @@ class CorrelatorJob:
     def dropped_dir(self) -> str:
         return f"{self.work_dir}/dropped"
 
+    @property
+    def progress_dir(self) -> str:
+        return f"{self.work_dir}/progress"
+
     @property
     def checkpoint_dir(self) -> str:
         return f"{self.work_dir}/checkpoint"
@@ -186,60 +182,74 @@ class CorrelatorJob:
 
     def run_available(self, timeout_s: float = 3600) -> StreamingQuery:
         """Process everything available now, then stop."""
-        q = self.start(available_now=True)
-        if not q.awaitTermination(timeout_s):
-            q.stop()
-            raise TimeoutError("streaming correlator did not finish in time")
-        if q.exception():
-            raise q.exception()
-        return q
-
-    def run_until_idle(self, trigger: str = "1 second", idle_batches: int = 2,
-                       timeout_s: float = 600) -> StreamingQuery:
-        """Run with a processing-time trigger until the input is consumed and ``idle_batches``
-        batches in a row read nothing, then stop. Processing-time timers keep a query busy, so
-        it never reports itself idle."""
-        import time
-        q = self.start(available_now=False, processing_time=trigger)
-        deadline = time.monotonic() + timeout_s
+        return self._run(self.start(available_now=True), lambda query: False, timeout_s)
+
+    def run_until_expired(self, trigger: str = "1 second", timeout_s: float = 3600) -> StreamingQuery:
+        """Run on the processing clock until no more input comes and the timeout has passed since
+        the last, so that every transaction left open has expired; then stop."""
+        quiet_since = datetime.now(timezone.utc)
+
+        def expired(query: StreamingQuery) -> bool:
+            nonlocal quiet_since
+            for p in query.recentProgress:
+                begun = datetime.fromisoformat(p["timestamp"])
+                if p["numInputRows"]:
+                    took = timedelta(milliseconds=p["durationMs"]["triggerExecution"])
+                    quiet_since = max(quiet_since, begun + took)
+                elif begun > quiet_since + self.spec.ttl + timedelta(seconds=1):
+                    return True
+            return False
+
+        return self._run(self.start(available_now=False, processing_time=trigger), expired, timeout_s)
+
+    def _run(self, query: StreamingQuery, done: Callable[[StreamingQuery], bool], timeout_s: float
+             ) -> StreamingQuery:
+        """Wait until the query ends or is ``done``, and store the progress of all its batches.
+        Spark keeps that of the latest ones only, so it is fetched while the query runs."""
+        seen, deadline = {}, time.monotonic() + timeout_s
         try:
-            while time.monotonic() < deadline:
-                if q.exception():
-                    raise q.exception()
-                recent = q.recentProgress
-                tail = [p["numInputRows"] for p in recent[-idle_batches:]]
-                consumed = any(p["numInputRows"] > 0 for p in recent)
-                if consumed and len(tail) == idle_batches and not any(tail) \
-                        and not q.status["isDataAvailable"]:
-                    return q
-                time.sleep(0.5)
-            raise TimeoutError("streaming correlator did not go idle in time")
+            while not query.awaitTermination(1) and not done(query):
+                seen.update({p["batchId"]: p for p in query.recentProgress})
+                if time.monotonic() > deadline:
+                    raise TimeoutError("streaming correlator did not finish in time")
         finally:
-            q.stop()
+            query.stop()
+            seen.update({p["batchId"]: p for p in query.recentProgress})
+            self._store_progress(seen.values())
+        return query
+
+    def _store_progress(self, batches: Iterable[dict]) -> None:
+        rows = [(p["id"], p["runId"], p["batchId"], p["timestamp"], i, source["description"],
+                 json.dumps(source.get("startOffset")), json.dumps(source.get("endOffset")),
+                 int(source.get("numInputRows", 0)), (p.get("eventTime") or {}).get("watermark"))
+                for p in batches for i, source in enumerate(p["sources"])]
+        text = PROGRESS_DDL.replace("timestamp", "string")
+        (self.spark.createDataFrame(rows, text)
+         .withColumns({c: F.to_timestamp(c) for c in ("batch_time", "watermark")})
+         .coalesce(1).write.mode("append").parquet(self.progress_dir))
 
     def drain(self, as_of: datetime, timeout_s: float = 3600) -> StreamingQuery:
         """Finalise event time through ``as_of``: transactions idle for longer than the timeout
         at ``as_of`` expire and buffered events up to ``as_of`` are applied."""
         flush_at = as_of + self.lateness + timedelta(milliseconds=1)
-        row = [(CONTROL_ID, None, None, flush_at, None, None, None)]
-        self.spark.createDataFrame(row, EVENT_DDL).write.mode("append").parquet(self.control_dir)
+        self.spark.createDataFrame([(flush_at,)], CONTROL_DDL).write.mode("append").parquet(self.control_dir)
         return self.run_available(timeout_s)
 
-    @staticmethod
-    def dropped_by_spark(query: StreamingQuery) -> int:
-        """Rows Spark discarded as older than the horizon, over the query's recent batches."""
-        return sum(op.get("numRowsDroppedByWatermark", 0)
-                   for p in query.recentProgress for op in p.get("stateOperators", []))
-
     def results(self) -> DataFrame:
         cols = ["transaction", "status", *self.spec.slots, *RESULT_COLUMNS_TAIL]
         return self._read(self.results_dir, cols)
 
     def late_events(self) -> DataFrame:
-        return self._read(self.late_dir, EVENT_OUTPUT_COLUMNS)
+        """Events after their transaction's close, each record once however often it was read."""
+        return self._read(self.late_dir, EVENT_OUTPUT_COLUMNS).dropDuplicates(RECORD_ID)
 
     def dropped(self) -> DataFrame:
-        return self._read(self.dropped_dir, EVENT_OUTPUT_COLUMNS)
+        """Records that came too late to be placed, each once."""
+        return self._read(self.dropped_dir, EVENT_OUTPUT_COLUMNS).dropDuplicates(RECORD_ID)
+
+    def progress(self) -> DataFrame:
+        """One row per micro-batch and source: rows read, committed offsets and watermark."""
+        return self.spark.read.schema(PROGRESS_DDL).parquet(self.progress_dir)
 
     def _read(self, path: str, cols: list[str]) -> DataFrame:
         try:

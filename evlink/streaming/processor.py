@@ -6,10 +6,8 @@ values so that it ships to the Python workers by value.
 
 Event-time rules, with watermark ``W`` (ms): no future row has a time before ``W``.
 
-Spark's own watermark is declared with a wide ``horizon``, so that Spark discards only rows
-older than that and every other row reaches this function, which can then place it or report
-it. The operator's watermark is ``W = spark_watermark + horizon - lateness``: the latest event
-time seen in earlier batches, minus the lateness allowed.
+``W`` is Spark's watermark: the latest event time seen in earlier batches, minus the lateness
+allowed. Every row reaches this function, however old, which places it or reports it.
 
 * New rows are buffered. Buffered events earlier than ``W`` can no longer be preceded by a
   future row, so they are applied in (ts, topic, partition, offset) order, with the batch rules:
@@ -62,14 +60,8 @@ def output_ddl(slot_names: list[str]) -> str:
 
 
 def make_event_time_processor(types: list[str], slot_names: list[str], ttl_us: int,
-                              lateness_ms: int, horizon_ms: int,
                               closed_retention_ms: int | None = None):
-    """The per-transaction function for ``applyInPandasWithState`` in event time.
-
-    ``horizon_ms`` is the delay given to ``withWatermark``; ``lateness_ms`` is the lateness the
-    operator allows before it applies events and expires transactions.
-    """
-    shift_ms = horizon_ms - lateness_ms
+    """The per-transaction function for ``applyInPandasWithState`` in event time."""
     type_bit = {t: 1 << i for i, t in enumerate(types)}
     full = (1 << len(types)) - 1
     n_types = len(types)
@@ -115,8 +107,7 @@ def make_event_time_processor(types: list[str], slot_names: list[str], ttl_us: i
     def process(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         tx = key[0]
         st = load(state)
-        spark_wm_ms = state.getCurrentWatermarkMs()
-        wm_ms = spark_wm_ms + shift_ms if spark_wm_ms > 0 else 0
+        wm_ms = state.getCurrentWatermarkMs()
         w_us = wm_ms * 1000 if wm_ms > 0 else None
         out = []
         if state.hasTimedOut and st["phase"] != OPEN and not st["buf"] \
@@ -193,7 +184,7 @@ def make_event_time_processor(types: list[str], slot_names: list[str], ttl_us: i
             timers.append((st["closed_at_ms"] or wm_ms) + closed_retention_ms)
         save(state, st)
         if timers:
-            state.setTimeoutTimestamp(max(min(timers) - shift_ms, spark_wm_ms))
+            state.setTimeoutTimestamp(max(min(timers), wm_ms, 1))
         if out:
             yield frame(out)
 

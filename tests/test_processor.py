@@ -7,19 +7,17 @@ from evlink.streaming.processor import make_event_time_processor
 TYPES = ["TypeA", "TypeB", "TypeC", "TypeD", "TypeE"]
 SLOTS = [t.lower() + "_value" for t in TYPES]
 TTL_US = 120_000_000
-LATENESS_MS = 10_000
-HORIZON_MS = 1_000_000
 BASE_MS = 1_700_000_000_000
 
 
 class FakeState:
-    """Stand-in for Spark's GroupState: the watermark is given in operator terms."""
+    """Stand-in for Spark's GroupState."""
 
     def __init__(self):
         self.value, self.timeout, self.wm, self.timed_out = None, None, 0, False
 
-    def at(self, own_wm_ms):
-        self.wm = own_wm_ms - (HORIZON_MS - LATENESS_MS) if own_wm_ms else 0
+    def at(self, wm_ms):
+        self.wm = wm_ms
         return self
 
     @property
@@ -60,7 +58,7 @@ def _call(fn, state, pdf=None, timed_out=False):
 
 
 def test_complete_is_emitted_when_the_watermark_passes_the_last_type():
-    fn = make_event_time_processor(TYPES, SLOTS, TTL_US, LATENESS_MS, HORIZON_MS)
+    fn = make_event_time_processor(TYPES, SLOTS, TTL_US)
     st = FakeState()
     out = _call(fn, st.at(0), _events(("TypeA", 0), ("TypeB", 1), ("TypeC", 2), ("TypeD", 3), ("TypeE", 4)))
     assert out.empty
@@ -70,7 +68,7 @@ def test_complete_is_emitted_when_the_watermark_passes_the_last_type():
 
 
 def test_later_events_of_a_complete_transaction_are_late_on_arrival():
-    fn = make_event_time_processor(TYPES, SLOTS, TTL_US, LATENESS_MS, HORIZON_MS)
+    fn = make_event_time_processor(TYPES, SLOTS, TTL_US)
     st = FakeState()
     _call(fn, st.at(0), _events(("TypeA", 0), ("TypeB", 1), ("TypeC", 2), ("TypeD", 3), ("TypeE", 4)))
     _call(fn, st.at(BASE_MS + 5_000), timed_out=True)
@@ -82,7 +80,7 @@ def test_later_events_of_a_complete_transaction_are_late_on_arrival():
 
 
 def test_row_behind_an_applied_event_is_dropped():
-    fn = make_event_time_processor(TYPES, SLOTS, TTL_US, LATENESS_MS, HORIZON_MS)
+    fn = make_event_time_processor(TYPES, SLOTS, TTL_US)
     st = FakeState()
     _call(fn, st.at(0), _events(("TypeA", 0), ("TypeB", 10)))
     _call(fn, st.at(BASE_MS + 20_000), timed_out=True)
@@ -93,7 +91,7 @@ def test_row_behind_an_applied_event_is_dropped():
 
 
 def test_idle_transaction_expires_strictly_after_the_timeout():
-    fn = make_event_time_processor(TYPES, SLOTS, TTL_US, LATENESS_MS, HORIZON_MS)
+    fn = make_event_time_processor(TYPES, SLOTS, TTL_US)
     st = FakeState()
     _call(fn, st.at(0), _events(("TypeA", 0)))
     # Watermark 120.001 s after the event: known through 120 s, so a next event at a gap equal
@@ -104,8 +102,7 @@ def test_idle_transaction_expires_strictly_after_the_timeout():
 
 
 def test_closed_marker_is_removed_after_retention():
-    fn = make_event_time_processor(TYPES, SLOTS, TTL_US, LATENESS_MS, HORIZON_MS,
-                                   closed_retention_ms=60_000)
+    fn = make_event_time_processor(TYPES, SLOTS, TTL_US, closed_retention_ms=60_000)
     st = FakeState()
     _call(fn, st.at(0), _events(("TypeA", 0)))
     _call(fn, st.at(BASE_MS + 200_000), timed_out=True)

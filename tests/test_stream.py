@@ -9,7 +9,8 @@ import shutil
 from pyspark.sql import functions as F
 
 from evlink.operators import correlate as corr
-from evlink.sources.messages import decode_events
+from evlink.sources.messages import MESSAGE_SCHEMA, decode_events
+from evlink.spec import CorrelationSpec
 from evlink.streaming.correlator import CorrelatorJob, read_message_stream
 from tests.scenarios import AS_OF, MESSAGE_DDL, scenario_messages
 
@@ -97,6 +98,49 @@ def test_stream_restart_loses_and_repeats_nothing(spark, scratch):
     assert _closed(res) == _closed(batch)
 
 
+def _job(spark, scratch, batches, **options):
+    """A job over made-up records, one file and micro-batch per list of (id, type, second, offset)."""
+    src = os.path.join(scratch, "src")
+    start = dt.datetime(2024, 3, 1)
+    for i, batch in enumerate(batches):
+        rows = [(None, f'{{"transaction": "{tx}", "log": "x"}}'.encode(), f"Events-{kind}", 0, offset,
+                 start + dt.timedelta(seconds=second), 0, None) for tx, kind, second, offset in batch]
+        part = os.path.join(scratch, f"part{i}")
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(part)
+        os.makedirs(src, exist_ok=True)
+        shutil.copy(glob.glob(os.path.join(part, "*.parquet"))[0], os.path.join(src, f"{i}.parquet"))
+        os.utime(os.path.join(src, f"{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    return CorrelatorJob(spark, read_message_stream(spark, src, max_files_per_trigger=1),
+                         os.path.join(scratch, "work"), **options)
+
+
+def test_no_row_is_too_old_to_be_reported(spark, scratch):
+    years = 3 * 365 * 86400
+    job = _job(spark, scratch, [[("a", "TypeA", 0, 0)], [("b", "TypeA", 5000, 1)], [("b", "TypeB", 5001, 3)],
+                                [("a", "TypeB", -years, 2), ("a", "TypeB", -years, 2)]])
+    job.run_available()
+    job.run_available()
+    assert [(r.transaction, r.offset, r.reason) for r in job.dropped().collect()] == [
+        ("a", 2, "behind_applied")]
+    assert job.progress().where("source_index = 0").agg(F.sum("num_input_rows")).first()[0] == 5
+
+
+def test_copies_of_a_late_record_are_reported_once(spark, scratch):
+    late = ("a", "TypeB", 500, 1)
+    job = _job(spark, scratch, [[("a", "TypeA", 0, 0), late, late], [("b", "TypeA", 9000, 2)], [late]])
+    job.run_available()
+    assert [(r.offset, r.reason) for r in job.late_events().collect()] == [(1, "after_gap")]
+
+
+def test_processing_clock_expires_what_stays_open(spark, scratch):
+    every = [("full", f"Type{c}", 0, i) for i, c in enumerate("ABCDE")]
+    job = _job(spark, scratch, [[*every, ("part", "TypeA", 0, 9)]], time_mode="processing",
+               spec=CorrelationSpec(ttl=dt.timedelta(seconds=5)))
+    job.run_until_expired()
+    assert sorted((r.transaction, r.status) for r in job.results().collect()) == [
+        ("full", "complete"), ("part", "expired")]
+
+
 def test_pending_transactions_are_not_emitted(spark, scratch):
     job, _ = _run(spark, scratch, 2)
     got = {r.transaction for r in job.results().collect()}
