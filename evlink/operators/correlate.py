@@ -160,7 +160,9 @@ def annotated_events(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
     return df
 
 
-def _status(spec: CorrelationSpec, mask: Column, last_seen: Column, as_of_us: Column) -> Column:
+def transaction_status(spec: CorrelationSpec, mask: Column, last_seen: Column, as_of_us: Column
+                       ) -> Column:
+    """Status of a transaction whose accepted events have the types of ``mask``."""
     return (F.when(mask == F.lit(spec.full_mask), F.lit(STATUS_COMPLETE))
             .when(as_of_us - micros(last_seen) > F.lit(spec.ttl_us), F.lit(STATUS_EXPIRED))
             .otherwise(F.lit(STATUS_PENDING)))
@@ -197,8 +199,8 @@ def correlate_detail(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
         *[F.min(F.when(F.col("event_type") == t, k)).alias(_first_col(t)) for t in spec.types],
     ]
     out = acc.groupBy(TX, "as_of_us").agg(*aggs)
-    out = out.withColumn("status", _status(spec, F.col("mask"), F.col("last_seen"),
-                                           F.col("as_of_us")))
+    out = out.withColumn("status", transaction_status(spec, F.col("mask"), F.col("last_seen"),
+                                                     F.col("as_of_us")))
     out = out.withColumn("completing_type",
                          F.when(F.col("status") == STATUS_COMPLETE, F.col("_last_type")))
     return out.drop("_last_type")

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlink.operators import correlate as corr
-from evlink.operators.persist import read_store, upsert_first_write
+from evlink.operators.persist import read_store, stored_rows, upsert_first_write
+from evlink.operators.repair import correlate_recovered, repair_expired
 from evlink.plans.tables import EVENT_MESSAGES, load
 from evlink.session import new_work_dir
-from evlink.sources.messages import EVENT_COLUMNS, RECORD_ID, decode_events as decode, rejected_records
+from evlink.sources.messages import EVENT_COLUMNS, RECORD_ID, decode_events as decode
+from evlink.sources.messages import events_named_by_key, rejected_records
 from evlink.sources.messages import validate_messages as verdicts
 from evlink.spec import DEFAULT_SPEC, STATUS_COMPLETE, STATUS_EXPIRED, CorrelationSpec
 
@@ -107,6 +109,26 @@ def validate_and_quarantine(spark: SparkSession, root: str, out_dir: str | None
     return validate_messages(spark, root)
 
 
+def repair_expired_records(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Expired records made as full as possible with logs that came after the close; stored."""
+    path = f"{out_dir or new_work_dir(spark, 'repair')}/repaired"
+    rows = repair_expired(raw_events(spark, root))
+    upsert_first_write(rows, path, partition_by=None)
+    return stored_rows(rows, path)
+
+
+def reprocess_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected records that their message key can place become events, which are stored, and their
+    transactions are correlated again. The other rejects stay in the quarantine table."""
+    out = out_dir or new_work_dir(spark, "reprocess")
+    found = events_named_by_key(messages(spark, root))
+    upsert_first_write(found, f"{out}/recovered", key=RECORD_ID, partition_by=None)
+    recovered = stored_rows(found, f"{out}/recovered")
+    left = rejected_records(messages(spark, root)).join(recovered, RECORD_ID, "left_anti")
+    upsert_first_write(left, f"{out}/quarantine", key=RECORD_ID, partition_by=None)
+    return correlate_recovered(raw_events(spark, root), recovered)
+
+
 def run_batch_correlator(spark: SparkSession, root: str, out_dir: str,
                          as_of: datetime | None = None, spec: CorrelationSpec = DEFAULT_SPEC
                          ) -> dict[str, str]:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evlink.functions.payload import (
-    VERDICT_OK, json_field_kind, json_text, parse_payload, payload_verdict, utf8,
+    VERDICT_BAD_TRANSACTION, VERDICT_NO_TRANSACTION, VERDICT_OK, json_field_kind, json_text,
+    parse_json, parse_payload, payload_verdict, utf8,
 )
 from evlink.spec import DEFAULT_SPEC, CorrelationSpec
 
@@ -104,6 +105,14 @@ def decoded_with_verdict(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SP
     return df.withColumn("verdict", verdict)
 
 
+def _event_columns(spec: CorrelationSpec) -> list[Column]:
+    """The columns of an event, from a parsed record with its ``transaction``."""
+    return [F.col("transaction"),
+            F.expr(f"substring(topic, {len(spec.topic_prefix) + 1})").alias("event_type"),
+            json_text(F.col("_text"), F.col("_json"), "log").alias("log"),
+            F.col("timestamp").alias("ts"), F.col("topic"), F.col("partition"), F.col("offset")]
+
+
 def decode_events(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
                   dedupe: bool = True, keep: list[str] | None = None) -> DataFrame:
     """Typed events of the required topics, one per usable record.
@@ -115,7 +124,6 @@ def decode_events(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
     without the prefix. ``dedupe`` keeps one row per (topic, partition, offset); pass False when
     a later shuffle removes copies anyway. ``keep`` names extra record columns to carry along.
     """
-    prefix_len = len(spec.topic_prefix)
     df = messages.where(_topic_ok(spec) & F.col("value").isNotNull())
     if dedupe:
         df = distinct_records(df)
@@ -123,14 +131,7 @@ def decode_events(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
     df = df.where(F.col("_tx_kind") == "STRING")
     df = df.withColumn("transaction", F.variant_get(F.col("_json"), "$.transaction", "string"))
     df = df.where(F.col("transaction") != "")
-    cols = [
-        F.col("transaction"),
-        F.expr(f"substring(topic, {prefix_len + 1})").alias("event_type"),
-        json_text(F.col("_text"), F.col("_json"), "log").alias("log"),
-        F.col("timestamp").alias("ts"),
-        F.col("topic"), F.col("partition"), F.col("offset"),
-    ] + [F.col(c) for c in (keep or [])]
-    return df.select(*cols)
+    return df.select(*_event_columns(spec), *(keep or []))
 
 
 def validate_messages(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
@@ -151,3 +152,18 @@ def rejected_records(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC)
     return (decoded_with_verdict(df, spec)
             .where(F.col("verdict") != VERDICT_OK)
             .select(*RECORD_ID, "verdict", utf8(F.col("value")).alias("raw_value")))
+
+
+def events_named_by_key(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
+    """Events of records whose payload lacks a usable transaction id while their key names one.
+
+    The key names the content of a JSON string, or else its text as it stands. A null or empty key,
+    one that is not UTF-8, and an empty JSON string name none. One row per record.
+    """
+    key = utf8(F.col("key"))
+    parsed = parse_json(key)
+    named = F.when(F.schema_of_variant(parsed) == "STRING", F.variant_get(parsed, "$", "string")).otherwise(key)
+    df = decoded_with_verdict(distinct_records(messages.where(_topic_ok(spec))), spec)
+    return (df.where(F.col("verdict").isin(VERDICT_NO_TRANSACTION, VERDICT_BAD_TRANSACTION))
+            .withColumn("transaction", F.when(F.is_valid_utf8(key), named))
+            .where(F.col("transaction") != "").select(*_event_columns(spec)))
