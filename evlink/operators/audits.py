@@ -152,7 +152,7 @@ def missing_types(detail: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> Da
 
 
 def _catalog_required(catalog: DataFrame) -> DataFrame:
-    return catalog.where(F.col("required") & (F.col("role") == "input")).select(
+    return catalog.where(F.col("required")).select(
         "event_type", "owner_service")
 
 

@@ -265,8 +265,9 @@ def last_seen(events: DataFrame) -> DataFrame:
 def state_snapshot(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
                    as_of: datetime | None = None) -> DataFrame:
     """The correlator's keyed state: latest slots over all events (late ones too), last activity,
-    event count, status and whether the transaction is closed."""
-    df = events.where(F.col("event_type").isin(list(spec.types)))
+    event count, status and whether the transaction is closed. Copies of a record count once."""
+    df = (events.where(F.col("event_type").isin(list(spec.types)))
+          .dropDuplicates(["topic", "partition", "offset"]))
     k = order_key()
     state = df.groupBy(TX).agg(
         *[F.max_by(F.col("log"), F.when(F.col("event_type") == t, k)).alias(spec.slot(t))

@@ -24,27 +24,28 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, slack: float =
     Every key with at least ``support * n`` rows is reported; none with fewer than
     ``(support - slack) * n``; each estimate ``approx_events`` is within ``slack * n`` below the
     true count. Each task summarises its rows in ``ceil(1 / slack)`` counters; the summaries are
-    added per key by a distributed aggregate.
+    added per key by a distributed aggregate. The row without a key holds the number of rows.
     """
     k = math.ceil(1.0 / slack)
     schema = f"{key} string, _est long"
 
     # Defined here so that it is shipped to the Python workers by value.
     def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
+        counters, n_rows = pd.Series(dtype="int64"), 0
         for batch in batches:
+            n_rows += len(batch)
             counts = batch[key].value_counts(dropna=True)
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({key: counters.index.astype(str),
-                            "_est": counters.values.astype("int64")})
+        yield pd.DataFrame({key: [*counters.index.astype(str), None], "_est": [*counters, n_rows]})
 
     sketch = df.select(key).mapInPandas(misra_gries, schema)
-    merged = sketch.groupBy(key).agg(F.sum("_est").alias("approx_events"))
-    n = df.agg(F.count(F.lit(1))).scalar()
-    return (merged.where(F.col("approx_events") >= F.lit(support - slack) * n)
+    # Written once, as both the estimates and the total come from it.
+    merged = sketch.groupBy(key).agg(F.sum("_est").alias("approx_events")).checkpoint(eager=True)
+    n = merged.where(F.col(key).isNull()).select("approx_events").scalar()
+    return (merged.where(F.col(key).isNotNull() & (F.col("approx_events") >= F.lit(support - slack) * n))
             .select(key, F.col("approx_events").cast("long")))
 
 

@@ -12,7 +12,7 @@ from evlink.operators import correlate as corr
 from evlink.operators.sketches import heavy_hitters
 from evlink.plans.correlation import events, messages, raw_events
 from evlink.plans.tables import TOPIC_CATALOG, load
-from evlink.sources.messages import decoded_with_verdict, distinct_records
+from evlink.sources.messages import RECORD_ID, decoded_with_verdict, distinct_records
 from evlink.spec import DEFAULT_SPEC
 from evlink.functions.timecols import hour_of
 
@@ -125,8 +125,8 @@ def key_mismatch_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def type_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly records, decodable events and distinct transactions per input topic."""
-    recs = distinct_records(messages(spark, root).where(F.col("topic").isin(list(DEFAULT_SPEC.topics))))
-    v = decoded_with_verdict(recs)
+    recs = messages(spark, root).where(F.col("topic").isin(list(DEFAULT_SPEC.topics)))
+    v = distinct_records(decoded_with_verdict(recs).select(*RECORD_ID, "timestamp", "verdict", "transaction"))
     ok = F.col("verdict") == "ok"
     return v.groupBy("topic", hour_of(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_records"), F.count(F.when(ok, 1)).alias("n_decoded"),
@@ -148,7 +148,7 @@ def unknown_type_events(spark: SparkSession, root: str) -> DataFrame:
     other = distinct_records(msgs.where(~F.col("topic").isin(list(DEFAULT_SPEC.topics))))
     v = decoded_with_verdict(other)
     decodable = v.where(F.col("_tx_kind").eqNullSafe("STRING") & (F.col("transaction") != ""))
-    required_ids = events(spark, root).select("transaction").distinct()
+    required_ids = raw_events(spark, root).select("transaction").distinct()
     ids = decodable.select("topic", "transaction").distinct()
     also = ids.join(required_ids, "transaction", "left_semi").groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_also_required"))

@@ -82,7 +82,7 @@ def last_seen(spark: SparkSession, root: str) -> DataFrame:
 
 def state_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Keyed state: latest slots over all events, last activity, status, closed flag."""
-    return corr.state_snapshot(events(spark, root))
+    return corr.state_snapshot(raw_events(spark, root))
 
 
 def key_by_transaction(spark: SparkSession, root: str) -> DataFrame:

@@ -124,14 +124,13 @@ def decode_events(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
     without the prefix. ``dedupe`` keeps one row per (topic, partition, offset); pass False when
     a later shuffle removes copies anyway. ``keep`` names extra record columns to carry along.
     """
-    df = messages.where(_topic_ok(spec) & F.col("value").isNotNull())
-    if dedupe:
-        df = distinct_records(df)
-    df = _parsed(df, spec)
+    df = _parsed(messages.where(_topic_ok(spec) & F.col("value").isNotNull()), spec)
     df = df.where(F.col("_tx_kind") == "STRING")
     df = df.withColumn("transaction", F.variant_get(F.col("_json"), "$.transaction", "string"))
     df = df.where(F.col("transaction") != "")
-    return df.select(*_event_columns(spec), *(keep or []))
+    df = df.select(*_event_columns(spec), *(keep or []))
+    # After decoding, so that only the columns in use are shuffled, not the payload.
+    return distinct_records(df) if dedupe else df
 
 
 def validate_messages(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
@@ -140,10 +139,8 @@ def validate_messages(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC)
     Verdicts, first that applies: unknown_topic, tombstone, malformed (not a JSON object),
     no_transaction (missing or null), bad_transaction (not a string, or empty), ok.
     """
-    counted = messages.groupBy(*RECORD_ID).agg(
-        F.any_value("value").alias("value"), F.count(F.lit(1)).alias("n_copies"))
-    return (decoded_with_verdict(counted, spec)
-            .select(*RECORD_ID, "verdict", "n_copies"))
+    return decoded_with_verdict(messages, spec).groupBy(*RECORD_ID).agg(
+        F.min("verdict").alias("verdict"), F.count(F.lit(1)).alias("n_copies"))
 
 
 def rejected_records(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
