@@ -56,4 +56,5 @@ def correlate_recovered(events: DataFrame, recovered: DataFrame, spec: Correlati
     before = events.agg(F.max("ts")).first()[0]
     latest = max(filter(None, [before, recovered.agg(F.max("ts")).first()[0]]), default=None)
     old = corr.correlate(touched, spec, before).select(TX, F.col("status").alias("old_status"))
-    return corr.correlate(both, spec, latest).join(gained, TX).join(old, TX, "left")
+    return (corr.correlate(both, spec, latest).join(gained, TX).join(old, TX, "left")
+            .select(TX, "old_status", "status", *spec.slots, "n_events", "n_recovered", "last_seen"))

@@ -76,7 +76,10 @@ def union_sources(frames: dict[str, DataFrame], topic_prefix: str = DEFAULT_SPEC
 
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per record (topic, partition, offset); rows read twice are exact copies."""
-    return messages.dropDuplicates(RECORD_ID)
+    # Not dropDuplicates: Spark 4.1 fails to plan exceptAll on top of it.
+    others = [c for c in messages.columns if c not in RECORD_ID]
+    return (messages.groupBy(*RECORD_ID).agg(F.count(F.lit(1)), *[F.first(c).alias(c) for c in others])
+            .select(*messages.columns))
 
 
 def _parsed(messages: DataFrame, spec: CorrelationSpec) -> DataFrame:

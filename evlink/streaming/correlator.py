@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from evlink.functions.timecols import micros
-from evlink.sources.messages import MESSAGE_SCHEMA, RECORD_ID, decode_events
+from evlink.sources.messages import MESSAGE_SCHEMA, decode_events
 from evlink.spec import DEFAULT_SPEC, CorrelationSpec
 from evlink.streaming.processor import (
     KIND_DROPPED, KIND_LATE, KIND_RESULT, make_event_time_processor,
@@ -241,11 +241,17 @@ class CorrelatorJob:
 
     def late_events(self) -> DataFrame:
         """Events after their transaction's close, each record once however often it was read."""
-        return self._read(self.late_dir, EVENT_OUTPUT_COLUMNS).dropDuplicates(RECORD_ID)
+        return self._read_once(self.late_dir)
 
     def dropped(self) -> DataFrame:
         """Records that came too late to be placed, each once."""
-        return self._read(self.dropped_dir, EVENT_OUTPUT_COLUMNS).dropDuplicates(RECORD_ID)
+        return self._read_once(self.dropped_dir)
+
+    def _read_once(self, path: str) -> DataFrame:
+        """Copies of a record differ in their reason at most: one read after every type has been seen
+        says 'after_complete', where the first, judged in its order, may say 'after_gap'."""
+        *record, reason = EVENT_OUTPUT_COLUMNS
+        return self._read(path, EVENT_OUTPUT_COLUMNS).groupBy(*record).agg(F.max(reason).alias(reason))
 
     def progress(self) -> DataFrame:
         """One row per micro-batch and source: rows read, committed offsets and watermark."""

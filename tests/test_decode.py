@@ -77,3 +77,8 @@ def test_payload_text_is_kept_and_checked_exactly(spark):
            b'{"log":1,"log":2,"transaction":"t"}']  # a repeated key is not valid JSON here
     got = {r.offset: r.verdict for r in validate_messages(_msgs(spark, bad + [good + b" \n"])).collect()}
     assert [got[o] for o in sorted(got)] == ["malformed"] * len(bad) + ["ok"]
+
+
+def test_decoded_events_can_be_compared_as_sets(spark):
+    events = decode_events(_msgs(spark, ['{"transaction": "t", "log": "x"}'] * 2))
+    assert events.exceptAll(events).count() == 0
