@@ -13,9 +13,10 @@ from evlink.llm.near_duplicates import near_duplicates
 from evlink.llm.neighbours import nearest
 from evlink.llm.packing import pack_documents
 from evlink.llm.repeats import without_repeats
-from evlink.llm.resharding import reshard
+from evlink.llm.resharding import reshard, rewrite_shards
 from evlink.llm.token_counts import count_tokens
 from evlink.llm.tokens import tokenizer_file
+from evlink.session import new_work_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -64,10 +65,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def equal_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Forty shards of near equal bytes, made from forty that were dealt out by a hash of the text."""
+    """Forty shards of near equal bytes, made from forty that were dealt out by a hash of the text.
+    The shards that change are written below the shared checkpoint folder."""
     text = F.coalesce("text", F.lit(""))
     placed = reshard(read(spark, folder, "documents"), F.pmod(F.crc32(text), F.lit(40)), 40)
-    return placed.select("doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+    return rewrite_shards(placed, new_work_dir(spark, "shards")).select("doc_id", "size", F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
 

@@ -112,3 +112,13 @@ def write_affected_shards(placed: DataFrame, folder: str) -> DataFrame:
     placed.where(F.col("shard").isin(affected)).write.partitionBy("shard").mode("errorifexists").parquet(folder)
     schema = placed.schema
     return placed.sparkSession.read.schema(schema).parquet(folder)
+
+
+def rewrite_shards(placed: DataFrame, folder: str) -> DataFrame:
+    """Write the affected shards below ``folder`` and return all documents: those of the written
+    shards as read back, and those of the shards that stay as they are."""
+    written = write_affected_shards(placed, folder)
+    new = [r.shard for r in written.select("shard").distinct().collect()]  # at most the number of shards
+    # Nothing entered or left the other shards, so their documents are known before any is placed.
+    kept = placed.where(~F.col("shard").isin(new) & ~F.col("old_shard").isin(new))
+    return written.unionByName(kept)

@@ -1,12 +1,15 @@
+import os
 import random
 import tempfile
+import zlib
 from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from evlink.llm.resharding import cheapest_transfers, reshard, write_affected_shards
+from evlink.llm.queries import equal_shards
+from evlink.llm.resharding import cheapest_transfers, reshard, rewrite_shards, write_affected_shards
 from tests.llm.helpers import documents, odd_texts, words
 
 
@@ -43,5 +46,23 @@ def test_shards_become_equal_and_hold_every_document(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots)
 
 
+def test_shards_that_keep_their_documents_are_not_written(spark, scratch):
+    rows = [(i, "four") for i in range(9)]
+    old = F.when(F.col("doc_id") < 4, 0).when(F.col("doc_id") < 6, 1).otherwise(2)
+    got = rewrite_shards(reshard(documents(spark, rows), old, 3), scratch + "/shards")
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == rows
+    assert {r.doc_id for r in got.where("shard = 2").collect()} == {6, 7, 8}
+    assert sorted(f for f in os.listdir(scratch + "/shards") if f.startswith("shard=")) == ["shard=0", "shard=1"]
+
+
+def test_the_job_reads_the_shards_it_wrote(spark, scratch):
+    rng = random.Random(4)
+    rows = [(i, words(rng, rng.randint(1, 60))) for i in range(300)]
+    documents(spark, rows).write.parquet(scratch + "/documents.parquet")
+    got = equal_shards(spark, scratch)
+    assert any("/shard=" in f for f in got.inputFiles())
+    assert sorted((r.doc_id, r.text_crc32) for r in got.collect()) == [(i, zlib.crc32(t.encode())) for i, t in rows]
+
+
 def test_no_rows(spark):
     assert reshard(documents(spark, []), F.lit(0), 4).collect() == []
