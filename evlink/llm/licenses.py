@@ -93,7 +93,8 @@ def find_licenses(documents: DataFrame, templates: dict[str, str] | None = None,
         found = []
         for name, template in wanted.items():
             own, best = [h for h in hits if h[1] in set(template)], 0
-            if len({w for _, w in own}) < coverage * len(set(template)):
+            present = {w for _, w in own}
+            if sum(w in present for w in template) < coverage * len(template):
                 continue
             for part in _stretches(own, 2 * len(template), coverage * len(template)):
                 best = max(best, len(align(part, template)))

@@ -40,3 +40,12 @@ def test_planted_notices_are_found_and_others_are_not(spark):
     assert len(got) == len(rows)
     for r in got:
         assert (want[r.doc_id] in r.licenses and min(r.coverages) >= 0.8) if r.doc_id in want else r.doc_id == 2000 or not r.licenses
+
+
+def test_repeated_template_words_count_each_time(spark):
+    rows = []
+    for i, (name, changed) in enumerate([("BSD-3-Clause", "source binary modification provided"),
+                                         ("MIT-notice", "hereby charge obtaining associated restriction")]):
+        rows.append((i, " ".join("changed" if w in changed.split() else w for w in words_of(TEMPLATES[name]))))
+    got = {r.doc_id: r.licenses for r in find_licenses(documents(spark, rows), TEMPLATES).collect()}
+    assert got == {0: ["BSD-3-Clause"], 1: ["MIT-notice"]}
