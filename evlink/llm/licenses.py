@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Usual notices of public licenses, by SPDX identifier.
+from evlink.llm.license_texts import WORDINGS
+
+# Short notices of public licenses, by SPDX identifier; ``WORDINGS`` has longer ones.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -80,27 +82,42 @@ def find_licenses(documents: DataFrame, templates: dict[str, str] | None = None,
     """One row per document: the id, ``licenses`` and, in the same order, ``coverages``.
 
     A license is found where one stretch of the text, at most twice the template's words long,
-    aligns with ``coverage`` of them. Words are letters and digits, without regard to case. Null and
-    empty texts have none. Repeated rows are scanned alike, and a null id changes nothing.
+    aligns with ``coverage`` of them. Licenses share much of their wording, so where several align
+    with mostly the same words, those with the most matches count. Words are letters and digits,
+    without regard to case. Null and empty texts have none. Repeated rows are scanned alike, and a
+    null id changes nothing.
     """
-    wanted = {name: words_of(t) for name, t in (TEMPLATES if templates is None else templates).items()}
-    known = {w for t in wanted.values() for w in t}
+    wanted = [(name, words_of(t)) for name, t in (TEMPLATES if templates is None else templates).items()]
+    if templates is None:
+        wanted += [(name, words_of(t)) for name, texts in WORDINGS.items() for t in texts]
+    wanted = [(name, t, Counter(t)) for name, t in wanted]
+    known = {w for _, t, _ in wanted for w in t}
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def scan(text: str) -> list[tuple[str, float]]:
         # Only words of some template can match; their positions keep the distances.
         hits = [(i, w) for i, w in enumerate(words_of(text)) if w in known]
-        found = []
-        for name, template in wanted.items():
-            own, best = [h for h in hits if h[1] in set(template)], 0
-            present = {w for _, w in own}
-            if sum(w in present for w in template) < coverage * len(template):
+        present, found = {w for _, w in hits}, []
+        for name, template, counts in wanted:
+            least = coverage * len(template)
+            if len(hits) < least or sum(n for w, n in counts.items() if w in present) < least:
                 continue
-            for part in _stretches(own, 2 * len(template), coverage * len(template)):
-                best = max(best, len(align(part, template)))
-            if best >= coverage * len(template):
-                found.append((name, best / len(template)))
-        return found
+            best = []
+            for part in _stretches([h for h in hits if h[1] in counts], 2 * len(template), least):
+                best = max(best, align(part, template), key=len)
+                if len(best) == len(template):
+                    break
+            if best and len(best) >= least:
+                found.append((len(best), len(best) / len(template), name, {at for at, _ in best}))
+        found.sort(key=lambda f: f[:2], reverse=True)
+        kept = []
+        for f in found:
+            if not any(k[:2] > f[:2] and k[2] != f[2] and 2 * len(k[3] & f[3]) > len(f[3]) for k in kept):
+                kept.append(f)
+        covered = {}
+        for _, share, name, _ in kept:
+            covered[name] = max(share, covered.get(name, 0))
+        return sorted(covered.items())
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,5 +1,6 @@
 import random
 
+from evlink.llm.license_texts import WORDINGS
 from evlink.llm.licenses import TEMPLATES, align, find_licenses, words_of
 from tests.llm.helpers import corpus, documents, words
 
@@ -42,6 +43,14 @@ def test_planted_notices_are_found_and_others_are_not(spark):
         assert (want[r.doc_id] in r.licenses and min(r.coverages) >= 0.8) if r.doc_id in want else r.doc_id == 2000 or not r.licenses
 
 
+def test_every_wording_is_told_from_those_of_other_licenses(spark):
+    rng = random.Random(5)
+    cases = [(name, text) for name, texts in WORDINGS.items() for text in texts]
+    rows = [(i, words(rng, 40) + "\n" + text + "\n" + words(rng, 40)) for i, (_, text) in enumerate(cases)]
+    got = {r.doc_id: r.licenses for r in find_licenses(documents(spark, rows)).collect()}
+    assert [(got[i], text) for i, (_, text) in enumerate(cases)] == [([name], text) for name, text in cases]
+
+
 def test_repeated_template_words_count_each_time(spark):
     rows = []
     for i, (name, changed) in enumerate([("BSD-3-Clause", "source binary modification provided"),
