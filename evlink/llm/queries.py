@@ -16,7 +16,7 @@ from evlink.llm.repeats import without_repeats
 from evlink.llm.resharding import reshard, rewrite_shards
 from evlink.llm.token_counts import count_tokens
 from evlink.llm.tokens import tokenizer_file
-from evlink.llm.warc import page_captures, read_archives, resolve_revisits, write_archives
+from evlink.llm.warc import page_captures, read_archives, records_per_archive, resolve_revisits, write_archives
 from evlink.session import new_work_dir
 
 
@@ -83,7 +83,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What web archives of all pages hold, read back from them: equal payloads of 1000 bytes or more
     are stored once, in the response with the largest page id."""
     archives = new_work_dir(spark, "archives")
-    write_archives(resolve_revisits(page_captures(read(spark, folder, "pages"))), archives)
+    captures = page_captures(read(spark, folder, "pages"))
+    write_archives(resolve_revisits(captures), archives, records_per_archive(captures))
     kind = F.when(F.col("refers_to").isNull(), F.lit("response")).otherwise(F.lit("revisit"))
     return read_archives(spark, archives, payloads=False).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", kind.alias("record_type"), "refers_to")

@@ -78,14 +78,20 @@ def _id_of(record: str) -> int | None:
     return None if h[18:20] == "ff" else value - (1 << 64 if value >> 63 else 0)
 
 
-def write_archives(captures: DataFrame, folder: str, collection: str = "pages", archive_bytes: int = 64 << 20) -> None:
-    """Write one record per capture into archives of about ``archive_bytes`` bytes in a new ``folder``.
+def records_per_archive(captures: DataFrame, archive_bytes: int = 256 << 20) -> int:
+    """How many captures of average size fill an archive of ``archive_bytes`` bytes."""
+    n, size = captures.agg(F.count("*"), F.sum(F.col("payload_bytes") + 600)).first()
+    return max(1, n * archive_bytes // (size or 1))
+
+
+def write_archives(captures: DataFrame, folder: str, most_records: int, collection: str = "pages",
+                   compression: str = "gzip") -> None:
+    """Write one record per capture into archives of at most ``most_records`` records in a new ``folder``.
 
     Spark's file writer commits whole archives, so a lost executor leaves no half or double ones.
+    A gzipped archive is one stream; readers that seek to single records need ``compression="none"``.
     Line breaks in addresses are dropped; a capture without address has ``about:blank``.
     """
-    size = captures.agg(F.count("*"), F.sum(F.coalesce(F.octet_length("payload"), F.lit(0)) + 600)).first()
-    most = max(1, size[0] * archive_bytes // (size[1] or 1))
     revisit = F.col("refers_to").isNotNull()
     digits = [F.lpad(F.conv(F.substring("payload_digest", i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
     digest = F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", _BASE32)
@@ -105,7 +111,7 @@ def write_archives(captures: DataFrame, folder: str, collection: str = "pages",
     record = F.concat(F.encode(headers, "UTF-8"), F.lit(END.encode()), F.encode(http, "UTF-8"), body)
     # The text writer writes the bytes as they are, and the line end that closes a record.
     (captures.select(record.cast("string").alias("value")).write
-     .option("lineSep", END).option("maxRecordsPerFile", most).text(folder))
+     .option("lineSep", END).option("compression", compression).option("maxRecordsPerFile", most_records).text(folder))
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from evlink.llm.hot_keys import join_groups
-from evlink.llm.warc import CAPTURES, page_captures, read_archives, records, resolve_revisits, write_archives
+from evlink.llm.warc import CAPTURES, page_captures, read_archives, records, records_per_archive, resolve_revisits, write_archives
 from pyspark.sql import functions as F
 
 # The pages below are made up for these tests.
@@ -22,7 +22,7 @@ def test_pages_survive_the_archives_and_equal_ones_are_kept_once(spark, scratch)
     rng = random.Random(3)
     rows = [(i * 7 - 90, rng.choice([None, "http://a.example/é\r\nb"]), rng.choice(TEXTS)) for i in range(200)]
     rows += [(None, "u", TEXTS[6]), (None, "u", "only here" * 200), (2**62, "u", "z"), rows[0]]
-    write_archives(resolve_revisits(page_captures(pages(spark, rows))), scratch + "/a", archive_bytes=20_000)
+    write_archives(resolve_revisits(page_captures(pages(spark, rows))), scratch + "/a", 9)
     assert len([f for f in os.listdir(scratch + "/a") if f.startswith("part")]) > 4
     got = read_archives(spark, scratch + "/a").collect()
     keeper = {}
@@ -43,7 +43,7 @@ def test_archives_merge(spark, scratch):
     """Payloads are moved to the largest id over both archives; a lone revisit keeps its reference."""
     long = "m" * 2000
     for name, ids in ("a", [1, 2, 5]), ("b", [3, 9]):
-        write_archives(resolve_revisits(page_captures(pages(spark, [(i, "u", long) for i in ids]))), f"{scratch}/{name}")
+        write_archives(resolve_revisits(page_captures(pages(spark, [(i, "u", long) for i in ids]))), f"{scratch}/{name}", 100)
     both = read_archives(spark, scratch + "/a").union(read_archives(spark, scratch + "/b"))
     merged = {r.id: (r.refers_to, r.payload) for r in resolve_revisits(both).collect()}
     assert merged == {1: (9, None), 2: (9, None), 3: (9, None), 5: (9, None), 9: (None, long.encode())}
@@ -55,7 +55,7 @@ def test_any_bytes_and_gzipped_archives(spark, scratch):
     payload = bytes(range(256)) * 10
     df = spark.createDataFrame([(1, "u", None, payload, len(payload), hashlib.sha1(payload).hexdigest(), None)],
                                CAPTURES)
-    write_archives(df, scratch + "/a")
+    write_archives(df, scratch + "/a", 100, compression="none")
     name = max((f for f in os.listdir(scratch + "/a") if f.startswith("part")), key=lambda f: os.path.getsize(f"{scratch}/a/{f}"))
     with open(f"{scratch}/a/{name}", "rb") as f:
         plain = f.read()
@@ -71,7 +71,7 @@ def test_any_bytes_and_gzipped_archives(spark, scratch):
 
 
 def test_no_pages(spark, scratch):
-    write_archives(resolve_revisits(page_captures(pages(spark, []))), scratch + "/a")
+    write_archives(resolve_revisits(page_captures(pages(spark, []))), scratch + "/a", records_per_archive(page_captures(pages(spark, []))))
     assert read_archives(spark, scratch + "/a").collect() == []
 
 
