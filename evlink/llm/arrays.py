@@ -74,12 +74,12 @@ def run_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
     return mix((total[end] - total[begin]) * down[begin])
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words (runs of bytes other than the six ASCII spaces) of the texts laid end to end:
+def words(data: np.ndarray, starts: np.ndarray, spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words (runs of bytes other than ``spaces``, by default the six of ASCII) of the texts laid end to end:
     start, end and 64-bit hash of each, and the first word's index of each text (plus the total)."""
     n = len(data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~SPACES[data]
+    inside[1:-1] = ~spaces[data]
     change = inside[1:] != inside[:-1]
     change[starts] |= inside[1:][starts] & inside[:-1][starts]  # a text ends inside a run
     edges = np.flatnonzero(change)

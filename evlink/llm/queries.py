@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evlink.llm.lexical import search
 from evlink.llm.licenses import find_licenses
 from evlink.llm.line_quality import rate_documents, train_line_model
 from evlink.llm.mixing import cycling_weights, mix_sources
@@ -88,3 +89,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     kind = F.when(F.col("refers_to").isNull(), F.lit("response")).otherwise(F.lit("revisit"))
     return read_archives(spark, archives, payloads=False).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", kind.alias("record_type"), "refers_to")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
