@@ -2,7 +2,10 @@
 
 Each stage takes what the one before it kept: good documents, one of each group of near
 duplicates, without passages that repeat across documents, mixed by source, and packed.
-``run`` chains the stages; a caller may also write each stage's result and read it again.
+``run`` writes each stage's documents to the shared checkpoint folder and reads them back for
+the next, so no stage repeats the work of an earlier one after an executor is lost.
+
+All stages take any further columns along, whatever their names, and accept tables without rows.
 """
 
 from __future__ import annotations
@@ -17,21 +20,33 @@ from evlink.llm.packing import pack_documents
 from evlink.llm.queries import read
 from evlink.llm.repeats import without_repeats
 from evlink.llm.tokens import tokenizer_file
+from evlink.session import new_work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of ten words or more that are mostly content."""
+    """Documents of ten words or more that are mostly content. A null text has no words, so it goes;
+    repeated rows are judged alike. Without any labelled document the model keeps all that are long enough."""
     return keep_good_documents(docs, train_line_model(docs, read(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the smallest id of each group that shares 80% of its five-word shingles."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document of the smallest id of each group that shares 80% of its five-word shingles.
+
+    Of rows that share an id, one stays. Documents without words are like no other and all stay, and
+    so do rows without an id, but for exact copies of these."""
+    marks = (near_duplicates(docs).groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.min("kept").alias("_kept"), (F.count("*") > 1).alias("_repeated"))
+             .where("not _kept or _repeated").checkpoint())
+    marked = docs.join(marks, F.col("doc_id").eqNullSafe(F.col("_id")), "left").where(F.coalesce("_kept", F.lit(True)))
+    repeated = marked.where("_repeated").select(*docs.columns)
+    return (marked.where("_repeated is null").select(*docs.columns)
+            .union(repeated.where("doc_id is not null").dropDuplicates(["doc_id"]))
+            .union(repeated.where("doc_id is null").dropDuplicates(["text"])))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without the 200-byte strings that occur more than once; ``n_chars`` follows."""
+    """Texts without the 200-byte strings that occur more than once; ``n_chars`` follows.
+    A null text becomes empty. Rows that repeat a long text lose it, so they are dropped before."""
     cut = without_repeats(docs, carry=docs.columns, as_text=True)
     new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
     return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
@@ -39,12 +54,12 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Half as many words again, by source in the proportions 3 : 1 : 2, each document at least once
-    and at most twice."""
+    and at most twice. Repeated rows count one by one, and documents without words are taken once."""
     return repeat_by_mix(docs, mix_sources(docs, cycling_weights(3, 1, 2), least=1.0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of 2048 tokens."""
+    """Training sequences of 2048 tokens. Null and empty texts are an end token alone."""
     return pack_documents(docs, tokenizer_file())
 
 
@@ -58,7 +73,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    folder = new_work_dir(spark, "corpus")
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
+    for i, (_, stage) in enumerate(STAGES, 1):
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{i}")
+        docs = spark.read.parquet(f"{folder}/{i}")
     return docs
