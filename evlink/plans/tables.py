@@ -9,6 +9,7 @@ TOPIC_CATALOG = "topic_catalog"
 TXN_CONTEXT = "txn_context"
 EMITTED_RECORDS = "emitted_records"
 CONSUMER_OFFSETS = "consumer_offsets"
+MESSAGE_DELIVERIES = "message_deliveries"
 
 
 def table_path(root: str, name: str) -> str:
