@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from evlink.operators import audits as A
 from evlink.operators import correlate as corr
+from evlink.operators.orders import frequent_orders
 from evlink.operators.sketches import heavy_hitters
+from evlink.operators.waits import resume_survival
 from evlink.plans.correlation import events, messages, raw_events
 from evlink.plans.tables import TOPIC_CATALOG, load
 from evlink.sources.messages import RECORD_ID, decoded_with_verdict, distinct_records
@@ -175,3 +177,13 @@ def resent_messages(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("n_records") >= 2)
             .select("topic", "partition", "first_offset", F.col("timestamp").alias("ts"),
                     "n_records"))
+
+
+def resume_wait_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a silent, incomplete transaction is to stay silent for longer than each wait."""
+    return resume_survival(raw_events(spark, root))
+
+
+def frequent_arrival_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of types, repeats included, that at least 5% of the closed transactions have."""
+    return frequent_orders(raw_events(spark, root))

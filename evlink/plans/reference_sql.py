@@ -588,3 +588,20 @@ unread AS (
 """ + ", " + CORRELATED_CTE.replace("FROM event_messages", "FROM unread") + """
 SELECT * FROM correlated
 """
+
+# Waits of incomplete transactions until their next event, with the Kaplan-Meier estimate.
+RESUME_WAIT_SURVIVAL_SQL = "WITH " + MARKED_EVENTS_CTE + """,
+seen AS (
+  SELECT *, sum(is_new) OVER w AS n_seen, lead(ts) OVER w AS next_ts
+  FROM marked WINDOW w AS (PARTITION BY "transaction" ORDER BY pos)
+), waits AS (
+  SELECT (epoch_us(coalesce(next_ts, (SELECT max(ts) FROM decoded))) - epoch_us(ts)) // 1000 AS wait_ms,
+         (next_ts IS NOT NULL)::INT AS resumed
+  FROM seen WHERE n_seen < 5
+), counted AS (
+  SELECT wait_ms, sum(resumed)::BIGINT AS n_resumed, (sum(count(*)) OVER (ORDER BY wait_ms DESC))::BIGINT AS n_at_risk
+  FROM waits GROUP BY wait_ms
+)
+SELECT wait_ms, n_resumed, n_at_risk, product(1 - n_resumed / n_at_risk) OVER (ORDER BY wait_ms) AS survival
+FROM counted WHERE n_resumed > 0
+"""

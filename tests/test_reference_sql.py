@@ -32,6 +32,7 @@ JOBS = {
     "hot_transactions": (audits.hot_transactions, R.HOT_TRANSACTIONS_SQL),
     "gap_distribution": (audits.gap_distribution, R.GAP_DISTRIBUTION_SQL),
     "minimal_complete_timeout": (audits.minimal_complete_timeout, R.MINIMAL_COMPLETE_TIMEOUT_SQL),
+    "resume_wait_survival": (audits.resume_wait_survival, R.RESUME_WAIT_SURVIVAL_SQL),
     "timeout_sweep": (audits.timeout_sweep, R.TIMEOUT_SWEEP_SQL),
     "transaction_id_variants": (audits.transaction_id_variants, R.TRANSACTION_ID_VARIANTS_SQL),
     "log_length_by_type": (audits.log_length_by_type, R.LOG_LENGTH_BY_TYPE_SQL),
