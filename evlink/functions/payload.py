@@ -8,6 +8,8 @@ number 7 into the text "7".
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,11 +36,27 @@ def parse_json(text: Column) -> Column:
     elements: anything that follows the value breaks the array or makes it longer. An object that
     repeats a key is not valid.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return _whole_value(text, _as_first(text))
+
+
+def _as_first(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def _whole_value(text: Column, pair: Column) -> Column:
     alone = F.variant_get(pair, "$[1]", "variant").isNotNull() & F.variant_get(pair, "$[2]", "variant").isNull()
     return F.when(F.is_valid_utf8(text) & alone, F.variant_get(pair, "$[0]", "variant"))
 
 
+def parsed_once(text: Column, fields: Callable[[Column, Column], Column]) -> Column:
+    """An array of one struct, which ``fields`` makes of (variant, is_object) as ``parse_payload`` gives them.
+
+    Select it with ``inline``: the optimizer copies expressions to wherever they are used, but not
+    a generator, so each text is parsed once however many fields are read or filtered on."""
+    parsed = F.transform(F.array(_as_first(text)), lambda pair: _whole_value(text, pair))
+    return F.transform(parsed, lambda p: fields(p, p.isNotNull() & text.rlike(_OBJECT_START)))
+
+
 def parse_payload(text: Column) -> tuple[Column, Column]:
     """(variant, is_object): the parsed payload, and whether it is a JSON object."""
     parsed = parse_json(text)

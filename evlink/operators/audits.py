@@ -252,7 +252,8 @@ def key_mismatch(events_with_key: DataFrame) -> DataFrame:
     parsed = parse_json(key)
     kind_of_key = F.schema_of_variant(parsed)
     as_json_string = F.when(kind_of_key == "STRING", F.variant_get(parsed, "$", "string"))
-    matches = key.isNotNull() & as_json_string.isNotNull() & (as_json_string == F.col(TX))
+    exact = key.startswith('"') & key.endswith('"')  # no white space around the quotes
+    matches = key.isNotNull() & as_json_string.isNotNull() & exact & (as_json_string == F.col(TX))
     kind = (F.when(key.isNull(), F.lit("null_key"))
             .when(key == F.col(TX), F.lit("unquoted"))
             .otherwise(F.lit("different")))

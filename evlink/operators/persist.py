@@ -13,11 +13,13 @@ from pyspark.sql.utils import AnalysisException
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored rows, or None when nothing has been stored at ``path`` yet."""
+    """The stored rows, or None when nothing has been stored at ``path`` yet. Other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def upsert_first_write(rows: DataFrame, path: str, key: str | list[str] = "transaction",

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evlink.functions.payload import (
-    VERDICT_BAD_TRANSACTION, VERDICT_NO_TRANSACTION, VERDICT_OK, json_field_kind, json_text,
-    parse_json, parse_payload, payload_verdict, utf8,
+    VERDICT_BAD_TRANSACTION, VERDICT_NO_TRANSACTION, VERDICT_OK, json_field_kind, json_string_field,
+    json_text, parse_json, parsed_once, payload_verdict, utf8,
 )
 from evlink.spec import DEFAULT_SPEC, CorrelationSpec
 
@@ -82,15 +82,17 @@ def distinct_records(messages: DataFrame) -> DataFrame:
             .select(*messages.columns))
 
 
-def _parsed(messages: DataFrame, spec: CorrelationSpec) -> DataFrame:
+def _parsed(messages: DataFrame) -> DataFrame:
+    """The records with the kind of their ``_is_object`` payload's transaction, and both its fields."""
     text = utf8(F.col("value"))
-    parsed, is_object = parse_payload(text)
-    return (messages
-            .withColumn("_text", text)
-            .withColumn("_json", parsed)
-            .withColumn("_is_object", is_object)
-            .withColumn("_tx_kind", F.when(F.col("_is_object"),
-                                           json_field_kind(F.col("_json"), "transaction"))))
+
+    def fields(parsed: Column, is_object: Column) -> Column:
+        kind = F.when(is_object, json_field_kind(parsed, "transaction"))
+        return F.struct(is_object.alias("_is_object"), kind.alias("_tx_kind"),
+                        F.when(is_object, json_string_field(parsed, "transaction")).alias("transaction"),
+                        F.when(is_object, json_text(text, parsed, "log")).alias("log"))
+
+    return messages.select("*", F.inline(parsed_once(text, fields)))
 
 
 def _topic_ok(spec: CorrelationSpec) -> Column:
@@ -99,10 +101,7 @@ def _topic_ok(spec: CorrelationSpec) -> Column:
 
 def decoded_with_verdict(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
     """Every record with its verdict and, where it is 'ok', the decoded transaction."""
-    df = _parsed(messages, spec)
-    tx = F.when(F.col("_tx_kind") == "STRING",
-                F.variant_get(F.col("_json"), "$.transaction", "string"))
-    df = df.withColumn("transaction", tx)
+    df = _parsed(messages)
     verdict = payload_verdict(_topic_ok(spec), F.col("value"), F.col("_is_object"),
                               F.col("_tx_kind"), F.col("transaction"))
     return df.withColumn("verdict", verdict)
@@ -112,7 +111,7 @@ def _event_columns(spec: CorrelationSpec) -> list[Column]:
     """The columns of an event, from a parsed record with its ``transaction``."""
     return [F.col("transaction"),
             F.expr(f"substring(topic, {len(spec.topic_prefix) + 1})").alias("event_type"),
-            json_text(F.col("_text"), F.col("_json"), "log").alias("log"),
+            F.col("log"),
             F.col("timestamp").alias("ts"), F.col("topic"), F.col("partition"), F.col("offset")]
 
 
@@ -127,9 +126,7 @@ def decode_events(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
     without the prefix. ``dedupe`` keeps one row per (topic, partition, offset); pass False when
     a later shuffle removes copies anyway. ``keep`` names extra record columns to carry along.
     """
-    df = _parsed(messages.where(_topic_ok(spec) & F.col("value").isNotNull()), spec)
-    df = df.where(F.col("_tx_kind") == "STRING")
-    df = df.withColumn("transaction", F.variant_get(F.col("_json"), "$.transaction", "string"))
+    df = _parsed(messages.where(_topic_ok(spec) & F.col("value").isNotNull()))
     df = df.where(F.col("transaction") != "")
     df = df.select(*_event_columns(spec), *(keep or []))
     # After decoding, so that only the columns in use are shuffled, not the payload.
@@ -148,10 +145,9 @@ def validate_messages(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC)
 
 def rejected_records(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
     """Distinct records of the required topics that do not decode, with verdict and raw text."""
-    df = distinct_records(messages.where(_topic_ok(spec)))
-    return (decoded_with_verdict(df, spec)
-            .where(F.col("verdict") != VERDICT_OK)
-            .select(*RECORD_ID, "verdict", utf8(F.col("value")).alias("raw_value")))
+    df = decoded_with_verdict(messages.where(_topic_ok(spec)), spec).where(F.col("verdict") != VERDICT_OK)
+    # Copies are removed last, when only the few rejects are left to shuffle.
+    return distinct_records(df.select(*RECORD_ID, "verdict", utf8(F.col("value")).alias("raw_value")))
 
 
 def events_named_by_key(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC) -> DataFrame:
@@ -163,7 +159,7 @@ def events_named_by_key(messages: DataFrame, spec: CorrelationSpec = DEFAULT_SPE
     key = utf8(F.col("key"))
     parsed = parse_json(key)
     named = F.when(F.schema_of_variant(parsed) == "STRING", F.variant_get(parsed, "$", "string")).otherwise(key)
-    df = decoded_with_verdict(distinct_records(messages.where(_topic_ok(spec))), spec)
-    return (df.where(F.col("verdict").isin(VERDICT_NO_TRANSACTION, VERDICT_BAD_TRANSACTION))
-            .withColumn("transaction", F.when(F.is_valid_utf8(key), named))
-            .where(F.col("transaction") != "").select(*_event_columns(spec)))
+    df = decoded_with_verdict(messages.where(_topic_ok(spec)), spec)
+    return distinct_records(df.where(F.col("verdict").isin(VERDICT_NO_TRANSACTION, VERDICT_BAD_TRANSACTION))
+                            .withColumn("transaction", F.when(F.is_valid_utf8(key), named))
+                            .where(F.col("transaction") != "").select(*_event_columns(spec)))

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from evlink.functions.timecols import micros
+from evlink.operators.persist import read_store
 from evlink.sources.messages import MESSAGE_SCHEMA, decode_events
 from evlink.spec import DEFAULT_SPEC, CorrelationSpec
 from evlink.streaming.processor import (
@@ -130,11 +131,7 @@ class CorrelatorJob:
         self.output = correlate_stream(events, spec, lateness, time_mode, closed_retention, control)
 
     def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path)
-            return True
-        except Exception:
-            return False
+        return read_store(self.spark, path) is not None
 
     @property
     def results_dir(self) -> str:
@@ -180,11 +177,11 @@ class CorrelatorJob:
             writer = writer.trigger(processingTime=processing_time)
         return writer.start()
 
-    def run_available(self, timeout_s: float = 3600) -> StreamingQuery:
+    def run_available(self, timeout_s: float | None = None) -> StreamingQuery:
         """Process everything available now, then stop."""
         return self._run(self.start(available_now=True), lambda query: False, timeout_s)
 
-    def run_until_expired(self, trigger: str = "1 second", timeout_s: float = 3600) -> StreamingQuery:
+    def run_until_expired(self, trigger: str = "1 second", timeout_s: float | None = None) -> StreamingQuery:
         """Run on the processing clock until no more input comes and the timeout has passed since
         the last, so that every transaction left open has expired; then stop."""
         quiet_since = datetime.now(timezone.utc)
@@ -202,11 +199,11 @@ class CorrelatorJob:
 
         return self._run(self.start(available_now=False, processing_time=trigger), expired, timeout_s)
 
-    def _run(self, query: StreamingQuery, done: Callable[[StreamingQuery], bool], timeout_s: float
+    def _run(self, query: StreamingQuery, done: Callable[[StreamingQuery], bool], timeout_s: float | None
              ) -> StreamingQuery:
         """Wait until the query ends or is ``done``, and store the progress of all its batches.
         Spark keeps that of the latest ones only, so it is fetched while the query runs."""
-        seen, deadline = {}, time.monotonic() + timeout_s
+        seen, deadline = {}, time.monotonic() + (timeout_s or float("inf"))
         try:
             while not query.awaitTermination(1) and not done(query):
                 seen.update({p["batchId"]: p for p in query.recentProgress})
@@ -228,7 +225,7 @@ class CorrelatorJob:
          .withColumns({c: F.to_timestamp(c) for c in ("batch_time", "watermark")})
          .coalesce(1).write.mode("append").parquet(self.progress_dir))
 
-    def drain(self, as_of: datetime, timeout_s: float = 3600) -> StreamingQuery:
+    def drain(self, as_of: datetime, timeout_s: float | None = None) -> StreamingQuery:
         """Finalise event time through ``as_of``: transactions idle for longer than the timeout
         at ``as_of`` expire and buffered events up to ``as_of`` are applied."""
         flush_at = as_of + self.lateness + timedelta(milliseconds=1)
@@ -258,8 +255,8 @@ class CorrelatorJob:
         return self.spark.read.schema(PROGRESS_DDL).parquet(self.progress_dir)
 
     def _read(self, path: str, cols: list[str]) -> DataFrame:
-        try:
-            return self.spark.read.parquet(path).select(*cols)
-        except Exception:
+        stored = read_store(self.spark, path)
+        if stored is None:
             schema = self.output.select(*[c for c in cols if c in self.output.columns]).schema
             return self.spark.createDataFrame([], schema)
+        return stored.select(*cols)

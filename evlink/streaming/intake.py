@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from evlink.operators.persist import upsert_first_write
+from evlink.operators.persist import read_store, upsert_first_write
 from evlink.sources.messages import rejected_records
 from evlink.spec import DEFAULT_SPEC, CorrelationSpec
 
@@ -32,7 +32,5 @@ def start_quarantine(messages: DataFrame, quarantine_dir: str, checkpoint_dir: s
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(quarantine_dir)
-    except Exception:
-        return None
+    """The quarantined records, or None when there have been none."""
+    return read_store(spark, quarantine_dir)

@@ -17,3 +17,9 @@ def test_correlate_plan(spark):
     assert plan.count("hashpartitioning(transaction") >= 1
     assert "REPARTITION_BY_COL" in plan
     assert plan.count("FileScan parquet") == 1
+
+
+def test_each_payload_is_parsed_once(spark):
+    for job in (correlation.decode_events, correlation.validate_messages):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.lower().count("parsejson") + plan.count("parse_json") == 1, plan
