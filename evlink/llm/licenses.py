@@ -26,6 +26,11 @@ TEMPLATES = {
                   "associated documentation files, to deal in the Software without restriction",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+# Words that tell licenses apart; so does a number in a template of at most ``SHORT`` words.
+NAMES = set("""mit apache bsd isc gnu gpl lgpl agpl lesser affero mozilla mpl cc creative attribution by by-sa by-nd by-nc
+    by-nc-sa by-nc-nd attribution-sharealike attribution-noncommercial unlicense""".split())
+SHORT = 40
+_NUMBER = re.compile(r"[0-9]+(?:[.][0-9]+)*")
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 
@@ -33,6 +38,11 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def telling_words(template: list[str]) -> set[int]:
+    """Positions of the words without which a text does not mean this license."""
+    return {j for j, w in enumerate(template) if w in NAMES or (len(template) <= SHORT and _NUMBER.fullmatch(w))}
+
+
 def align(text: list[tuple[int, str]], template: list[str]) -> list[tuple[int, int]]:
     """Matching (position in the text, position in the template), both rising.
 
@@ -82,7 +92,7 @@ def find_licenses(documents: DataFrame, templates: dict[str, str] | None = None,
     """One row per document: the id, ``licenses`` and, in the same order, ``coverages``.
 
     A license is found where one stretch of the text, at most twice the template's words long,
-    aligns with ``coverage`` of them. Licenses share much of their wording, so where several align
+    aligns with ``coverage`` of them and with every word that names the license or its version. Licenses share much of their wording, so where several align
     with mostly the same words, those with the most matches count. Words are letters and digits,
     without regard to case. Null and empty texts have none. Repeated rows are scanned alike, and a
     null id changes nothing.
@@ -90,21 +100,23 @@ def find_licenses(documents: DataFrame, templates: dict[str, str] | None = None,
     wanted = [(name, words_of(t)) for name, t in (TEMPLATES if templates is None else templates).items()]
     if templates is None:
         wanted += [(name, words_of(t)) for name, texts in WORDINGS.items() for t in texts]
-    wanted = [(name, t, Counter(t)) for name, t in wanted]
-    known = {w for _, t, _ in wanted for w in t}
+    wanted = [(name, t, Counter(t), telling_words(t)) for name, t in wanted]
+    known = {w for _, t, *_ in wanted for w in t}
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def scan(text: str) -> list[tuple[str, float]]:
         # Only words of some template can match; their positions keep the distances.
         hits = [(i, w) for i, w in enumerate(words_of(text)) if w in known]
         present, found = {w for _, w in hits}, []
-        for name, template, counts in wanted:
+        for name, template, counts, telling in wanted:
             least = coverage * len(template)
             if len(hits) < least or sum(n for w, n in counts.items() if w in present) < least:
                 continue
             best = []
             for part in _stretches([h for h in hits if h[1] in counts], 2 * len(template), least):
-                best = max(best, align(part, template), key=len)
+                matches = align(part, template)
+                if len(matches) > len(best) and telling <= {j for _, j in matches}:
+                    best = matches
                 if len(best) == len(template):
                     break
             if best and len(best) >= least:

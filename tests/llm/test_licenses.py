@@ -58,3 +58,12 @@ def test_repeated_template_words_count_each_time(spark):
         rows.append((i, " ".join("changed" if w in changed.split() else w for w in words_of(TEMPLATES[name]))))
     got = {r.doc_id: r.licenses for r in find_licenses(documents(spark, rows), TEMPLATES).collect()}
     assert got == {0: ["BSD-3-Clause"], 1: ["MIT-notice"]}
+
+
+def test_notices_of_unknown_or_other_licenses_are_not_misread(spark):
+    texts = ["Released under the BSD License", "Released under the Apache License", "released under the new license",
+             "Licensed under CC BY 4.0", "Licensed under the Apache License, Version 1.1",
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"]
+    known = ["Released under the MIT license.", "licensed under the Apache License, version 2.0", "Licensed under CC BY-NC 4.0"]
+    got = {r.doc_id: r.licenses for r in find_licenses(documents(spark, list(enumerate(texts + known)))).collect()}
+    assert [got[i] for i in range(9)] == [[]] * 6 + [["MIT"], ["Apache-2.0"], ["CC-BY-NC-4.0"]]
