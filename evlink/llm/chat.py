@@ -47,7 +47,7 @@ def encode(formatted: str, tokenizer: str) -> tuple[np.ndarray, np.ndarray]:
     e, ids, sizes = encoder(tokenizer), [], []
     for part in _SPLIT.split(formatted):
         if part in CONTROLS:
-            ids.append(np.array([len(e.id_bytes) + 1 + CONTROLS.index(part)], np.uint32))
+            ids.append(np.array([len(e.id_bytes) + CONTROLS.index(part)], np.uint32))
             sizes.append(np.array([len(part)]))
         elif part:
             ids.append(e.encode(part))

@@ -26,29 +26,39 @@ class Encoder:
 
     Texts are cut at single spaces, where no token can cross, and each distinct piece is encoded
     once. Texts with other white space after a space are encoded whole. Both give the ids that the
-    tokenizers library gives for the whole text. Strings of special tokens are ordinary text.
+    tokenizers library gives for the whole text. The file's added tokens, like ``<|endoftext|>``, have
+    their own ids wherever their strings occur.
     """
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            content = json.load(f)
+        vocabulary, added = content["model"]["vocab"], {t["content"]: t["id"] for t in content["added_tokens"]}
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves
         byte_of = {chr(b): b for b in plain}
         byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
         ranks = {bytes(byte_of[c] for c in t): i for t, i in vocabulary.items() if all(c in byte_of for c in t)}
-        ranks = {t: i for t, i in ranks.items() if t != b"<|endoftext|>"}
+        ranks = {t: i for t, i in ranks.items() if t.decode("utf-8", "replace") not in added}
         self._encode = tiktoken.Encoding("vocabulary", pat_str=_PRE_TOKENS, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
         self._ids: dict[str, bytes] = {}
-        self.id_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.bytes_of = {i: t for t, i in ranks.items()}
+        self._added = added
+        self._cut = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+        self.bytes_of = {i: t for t, i in ranks.items()} | {i: t.encode() for t, i in added.items()}
+        self.id_bytes = np.zeros(max(self.bytes_of) + 1, np.int64)
         for i, token in self.bytes_of.items():
             self.id_bytes[i] = len(token)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit integers."""
+        if self._cut and any(t in text for t in self._added):
+            parts = [[self._added[p]] if p in self._added else self._plain(p) for p in self._cut.split(text)]
+            return np.concatenate([np.asarray(p, np.uint32) for p in parts])
+        return self._plain(text)
+
+    def _plain(self, text: str) -> np.ndarray:
         if "\0" in text or _UNSAFE.search(text):
             return np.array(self._encode(text), np.uint32)
         pieces, known = text.replace(" ", "\0 ").split("\0"), self._ids

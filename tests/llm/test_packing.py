@@ -10,7 +10,6 @@ from tests.llm.helpers import corpus, documents
 
 def reference():
     t = Tokenizer.from_file(tokenizer_file())
-    t.encode_special_tokens = True
     return lambda text: t.encode(text, add_special_tokens=False).ids
 
 
