@@ -1,5 +1,5 @@
-"""Making stored results fuller: gaps of expired records filled with late logs, and quarantined
-records recovered by their message key."""
+"""Making stored results fuller: gaps of expired records filled with late logs, quarantined records
+recovered by their message key, and transactions rejoined whose id was written in several ways."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evlink.functions.ids import canonical_transaction
 from evlink.operators import correlate as corr
 from evlink.operators.correlate import TX
-from evlink.spec import DEFAULT_SPEC, STATUS_EXPIRED, CorrelationSpec
+from evlink.spec import DEFAULT_SPEC, STATUS_COMPLETE, STATUS_EXPIRED, CorrelationSpec
 
 
 def repair_expired(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC,
@@ -58,3 +59,23 @@ def correlate_recovered(events: DataFrame, recovered: DataFrame, spec: Correlati
     old = corr.correlate(touched, spec, before).select(TX, F.col("status").alias("old_status"))
     return (corr.correlate(both, spec, latest).join(gained, TX).join(old, TX, "left")
             .select(TX, "old_status", "status", *spec.slots, "n_events", "n_recovered", "last_seen"))
+
+
+def merge_split(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC, as_of: datetime | None = None) -> DataFrame:
+    """Correlate the events of ids that differ only by case, outer white space or a '(...)' suffix as
+    one transaction, named by what the ids have in common.
+
+    One row per such transaction: its record, ``n_variants`` (ids it was split into) and
+    ``n_complete_before`` (those that were complete by themselves). Ids of which nothing remains are never joined. Only
+    events of split transactions are shuffled whole; ``as_of`` is the latest time of all events by default.
+    """
+    as_of = as_of or events.agg(F.max("ts")).first()[0]
+    whole = canonical_transaction(F.col(TX))
+    variants = (events.groupBy(whole.alias("_whole")).agg(F.count_distinct(TX).alias("n_variants"))
+                .where("n_variants > 1 and _whole <> ''").checkpoint())
+    split = events.withColumn("_whole", whole).join(variants.select("_whole"), "_whole", "left_semi")
+    before = (corr.correlate(split.drop("_whole"), spec, as_of).groupBy(whole.alias("_whole"))
+              .agg(F.count_if(F.col("status") == STATUS_COMPLETE).alias("n_complete_before")))
+    merged = corr.correlate(split.withColumn(TX, F.col("_whole")).drop("_whole"), spec, as_of)
+    return (merged.join(variants.join(before, "_whole"), F.col(TX) == F.col("_whole"))
+            .select(TX, "status", *spec.slots, "n_events", "last_seen", "n_variants", "n_complete_before"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evlink.operators import correlate as corr
 from evlink.operators.persist import read_store, stored_rows, upsert_first_write
-from evlink.operators.repair import correlate_recovered, repair_expired
+from evlink.operators.repair import correlate_recovered, merge_split, repair_expired
 from evlink.plans.tables import EVENT_MESSAGES, load
 from evlink.session import new_work_dir
 from evlink.sources.messages import EVENT_COLUMNS, RECORD_ID, decode_events as decode
@@ -117,6 +117,14 @@ def repair_expired_records(spark: SparkSession, root: str, out_dir: str | None =
     return stored_rows(rows, path)
 
 
+def merge_split_transactions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Transactions that were split because services wrote their id differently, correlated as one; stored."""
+    path = f"{out_dir or new_work_dir(spark, 'merge')}/merged"
+    rows = merge_split(raw_events(spark, root))
+    upsert_first_write(rows, path, partition_by=None)
+    return stored_rows(rows, path)
+
+
 def reprocess_quarantine(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Rejected records that their message key can place become events, which are stored, and their
     transactions are correlated again. The other rejects stay in the quarantine table."""

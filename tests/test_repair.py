@@ -2,6 +2,7 @@
 All records are made up for the tests."""
 
 import datetime as dt
+import json
 import os
 
 from evlink.plans import correlation
@@ -55,3 +56,21 @@ def test_rejected_records_are_placed_by_their_key(spark, scratch):
                                               ("t", "expired", "complete", "1.50", 5, 1)]
     left = spark.read.parquet(f"{scratch}/out/quarantine")
     assert sorted(r.offset for r in left.collect()) == [12, 13, 14, 15, 16]
+
+
+def test_split_transactions_are_rejoined(spark, scratch):
+    def record(offset, tx, kind, second):
+        value = json.dumps({"transaction": tx, "log": f"{kind}{second}"}).encode()
+        return (None, value, f"Events-Type{kind}", 0, offset, _second(second), 0)
+
+    rows = [record(i, tx, kind, i) for i, (tx, kind) in enumerate(zip(["Pay-1", "pay-1", " PAY-1\n", "pay-1(test)", "pay-1"], "ABCDE"))]
+    rows += [rows[0]]  # a copy of a record is no further event
+    rows += [record(10 + i, "Two", kind, 10 + i) for i, kind in enumerate("ABCDE")] + [record(20, "two", "A", 20)]
+    rows += [record(30, "late", "A", 0), record(31, "LATE", "B", 121)]  # too far apart, joined or not
+    rows += [record(40, "single", "A", 0), record(41, "(x)", "A", 0), record(42, " ", "B", 0), record(43, "end", "A", 1000)]
+    root = _folder(spark, scratch, rows)
+    got = correlation.merge_split_transactions(spark, root, f"{scratch}/out").collect()
+    assert sorted(tuple(r)[:8] + (_utc(r.last_seen), *tuple(r)[9:]) for r in got) == [
+        ("late", "expired", "A0", None, None, None, None, 1, _second(0), 2, 0),
+        ("pay-1", "complete", "A0", "B1", "C2", "D3", "E4", 5, _second(4), 4, 0),
+        ("two", "complete", "A10", "B11", "C12", "D13", "E14", 5, _second(14), 2, 1)]
