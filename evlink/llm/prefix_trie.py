@@ -116,11 +116,10 @@ def totals_below(rows: DataFrame, values: DataFrame, block_bits: int) -> DataFra
     subtree of its node there, and over all members each node of the subtree is counted once.
     """
     block = F.shiftright("depth", block_bits)
-    rows = rows.withColumn("_block", block).repartition("conv", "_block")
-    values = values.withColumn("_block", block).repartition("conv", "_block")
-    rows = rows.join(values, ["conv", "_block", "depth"], "left").select(
+    rows = rows.join(values, ["conv", "depth"], "left").select(
         "conv", "depth", "name", F.coalesce("saved", F.lit(0)).alias("saved"), F.coalesce("leaves", F.lit(0)).alias("leaves"))
-    local = (rows.sortWithinPartitions("conv", "depth")
+    # Only after the join, which may deal out the rows of a block by their depth.
+    local = (rows.repartition("conv", block).sortWithinPartitions("conv", "depth")
              .mapInArrow(lambda b: _graft_blocks(b, block_bits), "conv long, depth long, name binary, saved long, leaves long"))
     local = local.checkpoint()
     first = local.where(F.col("depth").bitwiseAND((1 << block_bits) - 1) == 0)

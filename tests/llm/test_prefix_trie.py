@@ -52,6 +52,20 @@ def test_equals_plain_enumeration(spark, block_bits):
     assert sorted([tuple(r) for r in got], key=repr) == expected(turns, more)
 
 
+def test_conversations_spread_over_many_partitions(spark):
+    turns = [(c, i, "user", x) for c in range(40) for i, x in enumerate(["a", "bb", "c" * (c % 3), "d", str(c % 7)])]  # made up
+    options = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "7"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        got = prefix_trie(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted([tuple(r) for r in got], key=repr) == expected(turns, [])
+
+
 def test_no_conversations(spark):
     df = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert prefix_trie(df).collect() == []
