@@ -1,5 +1,7 @@
 """The streaming state machine as a plain function, driven without Spark."""
 
+import random
+
 import pandas as pd
 
 from evlink.streaming.processor import make_event_time_processor
@@ -109,3 +111,34 @@ def test_closed_marker_is_removed_after_retention():
     assert st.exists
     _call(fn, st.at(BASE_MS + 300_000), timed_out=True)
     assert not st.exists
+
+
+def test_a_group_of_transactions_takes_one_call_and_ends_as_each_alone():
+    rng = random.Random(3)
+    rows = [(BASE_MS * 1000 + rng.randrange(900) * 1_000_000, f"Events-{t}", 0, i, t, f"log{i}", f"tx{rng.randrange(40)}")
+            for i, t in enumerate(rng.choices(TYPES, k=600))]
+    events = pd.DataFrame(rows, columns=["ts_us", "topic", "partition", "offset", "event_type", "log", "transaction"])
+    marks = [0, BASE_MS + 300_000, BASE_MS + 300_000, BASE_MS + 2_000_000, BASE_MS + 9_000_000]
+    for retention in (None, 60_000):
+        alone, together = [], []
+        fn = make_event_time_processor(TYPES, SLOTS, TTL_US, retention)
+        for tx, own in events.groupby("transaction"):
+            st = FakeState()
+            for i, wm in enumerate(marks):
+                new = own.iloc[i::3] if i < 3 else None
+                if (new is not None and len(new)) or (st.exists and st.timeout is not None and st.timeout < wm):
+                    st.timeout, timed_out = None, new is None or not len(new)
+                    for out in fn((tx,), iter([] if timed_out else [new]), _timed(st.at(wm), timed_out)):
+                        alone += out.values.tolist()
+        fn, st = make_event_time_processor(TYPES, SLOTS, TTL_US, retention, grouped=True), FakeState()
+        shares = [pd.concat([own.iloc[i::3] for _, own in events.groupby("transaction")]) for i in range(3)]
+        for i, wm in enumerate(marks):
+            for out in fn((1,), iter([shares[i]] if i < 3 else []), _timed(st.at(wm), i >= 3)):
+                together += out.values.tolist()
+        assert len(alone) > 40 and sorted(map(str, alone)) == sorted(map(str, together))
+        assert st.exists == (retention is None)
+
+
+def _timed(state, timed_out):
+    state.timed_out = timed_out
+    return state
