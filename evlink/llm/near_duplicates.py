@@ -61,7 +61,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sets = sets.groupBy(F.col("rep").alias("doc")).agg(F.first("signature").alias("signature")).checkpoint()
 
     found, nodes = _propose(sets, trees, node_rows, max_depth, similarity, recall)
-    confirmed = _confirm(rows, connected_components(found), nodes, signed, shingle_words, percent, block_shingles)
+    confirmed = _confirm(rows, connected_components(found), nodes, signed, shingle_words, percent, block_shingles, node_rows)
 
     same = (signed.where("n > 0 and doc is not null").groupBy("k1", "k2").agg(F.min("doc").alias("rep"))
             .join(confirmed, F.col("rep") == F.col("node"), "left")
@@ -125,22 +125,22 @@ def trees_needed(depth: int, similarity: float, recall: float) -> int:
 def _propose(sets: DataFrame, trees: int, node_rows: int, max_depth: int, similarity: float,
              recall: float) -> tuple[DataFrame, DataFrame]:
     """Edges (a, b) that join the documents whose signatures agree enough within some small node, and
-    all documents of a node that is still large at the greatest depth; and the small nodes (node, doc)."""
+    all documents of a node that is still large at the greatest depth; and both kinds of nodes (node, doc)."""
     if sets.count() <= node_rows:
         nodes = sets.select(F.lit(0).cast("long").alias("node"), "doc")
         return _compare(sets.select(F.lit(0).cast("long").alias("node"), "doc", "signature"), similarity), nodes
-    small, edges, reached = [], [], []
+    small, whole, edges, reached = [], [], [], []
     wanted = [trees_needed(d, similarity, recall) for d in range(max_depth + 1)]
     trees = max(trees, wanted[1])
     first = sets.select("doc", F.expr(f"sequence(1L, {int(trees)}L)").alias("roots"))
-    below = _grow(sets, first, similarity**-2, node_rows, max_depth, small, edges, reached)
+    below = _grow(sets, first, similarity**-2, node_rows, max_depth, small, whole, edges, reached)
     most = wanted[min(len(reached) + 1, max_depth)]
     deep = [docs for d, docs in enumerate(reached, 2) if wanted[d] > trees]
     if deep:
         more = _union(deep).distinct().select("doc", F.expr(f"sequence({int(trees) + 1}L, {most}L)").alias("roots"))
-        _grow(below, more, similarity**-2, node_rows, max_depth, small, edges, [])
+        _grow(below, more, similarity**-2, node_rows, max_depth, small, whole, edges, [])
     nodes = _union(small)
-    return _union([_compare(nodes.join(sets, "doc").select("node", "doc", "signature"), similarity), *edges]), nodes
+    return _union([_compare(nodes.join(sets, "doc").select("node", "doc", "signature"), similarity), *edges]), _union([nodes, *whole])
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -151,11 +151,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _grow(sets: DataFrame, roots: DataFrame, picks: float, node_rows: int, max_depth: int,
-          small: list[DataFrame], edges: list[DataFrame], reached: list[DataFrame]) -> DataFrame:
-    """Grow trees from the ``roots`` of each document. Adds their small nodes to ``small``, the edges of
-    nodes that stay large to ``edges``, and the documents that go below depth 1, 2, … to ``reached``. Returns the signatures of those below depth 1.
-
-    A node that stays large is also cut into small ones, which all hold its first document."""
+          small: list[DataFrame], whole: list[DataFrame], edges: list[DataFrame], reached: list[DataFrame]) -> DataFrame:
+    """Grow trees from the ``roots`` of each document. Adds their small nodes to ``small``, nodes that stay
+    large to ``whole``, edges that join all documents of those to ``edges``, and the documents that go below
+    depth 1, 2, … to ``reached``. Returns the signatures of those below depth 1."""
     level = roots.join(sets, "doc").select(F.explode("roots").alias("node"), "doc", "signature")
     for depth in range(1, max_depth + 1):
         children = _branch(level, picks)
@@ -167,10 +166,8 @@ def _grow(sets: DataFrame, roots: DataFrame, picks: float, node_rows: int, max_d
             break
         if depth == max_depth:
             hubs = large.groupBy("node").agg(F.min("doc").alias("b"))
-            stars = large.join(hubs, "node")
-            edges.append(stars.select(F.col("doc").alias("a"), "b"))
-            part = F.xxhash64("node", F.pmod(F.xxhash64("doc"), F.ceil(F.col("count") / node_rows)))
-            small.append(stars.select(part.alias("node"), F.explode(F.array("doc", "b")).alias("doc")).distinct())
+            edges.append(large.join(hubs, "node").select(F.col("doc").alias("a"), "b"))
+            whole.append(large.select("node", "doc"))
             break
         reached.append(large.select("doc").distinct())
         if depth == 1:  # deeper levels need far fewer signatures
@@ -250,12 +247,13 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _confirm(rows: DataFrame, proposed: DataFrame, nodes: DataFrame, signed: DataFrame, size: int, percent: int,
-             block_shingles: int) -> DataFrame:
+             block_shingles: int, node_rows: int) -> DataFrame:
     """Rows (node, component): the proposed groups split by links between full shingle sets.
 
     A group too large for one task is dealt into blocks that all hold its first document. What
     a block then links to that document is settled. The others are compared with all documents of
-    their group in each small node they are in, so the work stays in proportion to the group.
+    their group in each node they are in. A large node is dealt into parts for that, and each part with
+    open documents meets every part, so no task holds the node and no pair is left out.
     """
     sizes = signed.groupBy("doc").agg(F.max("n").alias("n"))
     members = proposed.join(sizes, F.col("node") == F.col("doc")).select("component", "doc", "n")
@@ -284,8 +282,14 @@ def _confirm(rows: DataFrame, proposed: DataFrame, nodes: DataFrame, signed: Dat
     large = (members.where("blocks > 1").select("hub", "doc").distinct().join(settled, F.col("doc") == F.col("node"), "left")
              .select("hub", "doc", (F.coalesce("component", "doc") != F.col("hub")).alias("alone")))
     cells = nodes.distinct().join(large, "doc")
-    open_ = cells.groupBy("hub", "node").agg(F.count("*").alias("n"), F.max("alone").alias("open")).where("open and n > 1")
-    met = cells.join(open_.select("hub", "node"), ["hub", "node"]).select("hub", F.col("node").alias("block"), F.lit(0).alias("part"), "doc")
+    open_ = (cells.groupBy("hub", "node").agg(F.count("*").alias("n"), F.max("alone").alias("open")).where("open and n > 1")
+             .select("hub", "node", F.ceil(F.col("n") / node_rows).alias("parts")))
+    cells = cells.join(open_, ["hub", "node"]).withColumn("own", F.pmod(F.xxhash64("doc"), F.col("parts")))
+    seeking = cells.where("alone").groupBy("hub", "node").agg(F.collect_set("own").alias("seeking"))
+    every = F.when(F.col("alone"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array().cast("array<bigint>"))
+    pairs = F.array_union(F.transform("seeking", lambda part: part * F.col("parts") + F.col("own")),
+                          F.transform(every, lambda part: F.col("own") * F.col("parts") + part))
+    met = cells.join(seeking, ["hub", "node"]).select("hub", F.col("node").alias("block"), F.explode(pairs).alias("part"), "doc")
     more = link(texts_of(met.checkpoint()))
     return connected_components(links.select("a", "b").union(more.select("a", "b")))
 

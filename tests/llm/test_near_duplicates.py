@@ -78,6 +78,16 @@ def test_a_large_family_of_rarely_linked_texts(spark):
     assert found(spark, rows, shingle_words=2, block_shingles=600, node_rows=32) == brute_force(rows, 2)
 
 
+def test_links_inside_a_node_that_stays_large(spark):
+    rng, rows = random.Random(13), []
+    template = words(rng, 60).split(" ")
+    for _ in range(150):
+        own = template + words(rng, 12).split(" ")
+        rows += [" ".join(own), " ".join(own[:-1] + ["other"])]
+    rows = list(enumerate(rows))
+    assert found(spark, rows, shingle_words=2, block_shingles=900, node_rows=8, max_depth=1) == brute_force(rows, 2)
+
+
 def test_no_rows_and_missing_ids(spark):
     assert found(spark, []) == []
     got = near_duplicates(documents(spark, [(None, "a b"), (None, "a b"), (3, "a b"), (3, "a b")])).collect()
