@@ -4,7 +4,7 @@ import random
 
 import pandas as pd
 
-from evlink.streaming.processor import make_event_time_processor
+from evlink.streaming.processor import make_event_time_processor, make_processing_time_processor
 
 TYPES = ["TypeA", "TypeB", "TypeC", "TypeD", "TypeE"]
 SLOTS = [t.lower() + "_value" for t in TYPES]
@@ -43,6 +43,9 @@ class FakeState:
     def hasTimedOut(self):
         return self.timed_out
 
+    def getCurrentProcessingTimeMs(self):
+        return self.wm
+
     def setTimeoutTimestamp(self, t):
         self.timeout = t
 
@@ -139,6 +142,23 @@ def test_a_group_of_transactions_takes_one_call_and_ends_as_each_alone():
         assert st.exists == (retention is None)
 
 
+def test_a_busy_transaction_keeps_only_events_that_may_count():
+    # 5,000 events of one made-up transaction, in chunks and out of order; the first five complete it.
+    rows = [(BASE_MS * 1000 + i * 1_000_000, f"Events-{t}", 0, i, t, f"log{i}", "tx")
+            for i, t in enumerate(TYPES * 1000)]
+    random.Random(5).shuffle(rows)
+    events = pd.DataFrame(rows, columns=["ts_us", "topic", "partition", "offset", "event_type", "log", "transaction"])
+    for make, reason in ((make_event_time_processor, "after_complete"), (make_processing_time_processor, "after_close")):
+        fn, st = make(TYPES, SLOTS, TTL_US, grouped=True), FakeState()
+        chunks = iter([events.iloc[i:i + 500] for i in range(0, 5000, 500)])
+        first = list(fn((1,), chunks, _timed(st.at(0), False)))
+        late = pd.concat(first).query("kind == 'late'")
+        assert sorted(late["offset"]) == list(range(5, 5000)) and set(late["reason"]) == {reason}
+        assert len(st.value[0]) < 2_000
+        ended = pd.concat([*first, *fn((1,), iter([]), _timed(st.at(BASE_MS + 9_000_000), True))]).query("kind == 'result'")
+        assert ended[["status", *SLOTS, "n_events"]].values.tolist() == [["complete", *(f"log{i}" for i in range(5)), 5]]
+
+
 def _timed(state, timed_out):
     state.timed_out = timed_out
     return state
