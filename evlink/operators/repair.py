@@ -48,11 +48,11 @@ def correlate_recovered(events: DataFrame, recovered: DataFrame, spec: Correlati
     """Correlate again the transactions that gain ``recovered`` events (one row per record).
 
     Gives their new record with ``old_status``, the status without those events (null if there was
-    none), and ``n_recovered``. Only events of these transactions are shuffled; the latest time is
-    that of all events.
+    none), and ``n_recovered``. Only events of these transactions are correlated, and they are written to
+    the checkpoint folder once, since both correlations read them twice; the latest time is that of all events.
     """
     gained = recovered.groupBy(TX).agg(F.count(F.lit(1)).alias("n_recovered"))
-    touched = events.join(gained, TX, "left_semi")
+    touched = events.join(gained, TX, "left_semi").checkpoint()
     both = touched.unionByName(recovered)
     before = events.agg(F.max("ts")).first()[0]
     latest = max(filter(None, [before, recovered.agg(F.max("ts")).first()[0]]), default=None)
