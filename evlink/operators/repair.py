@@ -67,13 +67,14 @@ def merge_split(events: DataFrame, spec: CorrelationSpec = DEFAULT_SPEC, as_of:
 
     One row per such transaction: its record, ``n_variants`` (ids it was split into) and
     ``n_complete_before`` (those that were complete by themselves). Ids of which nothing remains are never joined. Only
-    events of split transactions are shuffled whole; ``as_of`` is the latest time of all events by default.
+    events of split transactions are correlated, and they are written to the checkpoint folder once, since both
+    correlations read them twice; ``as_of`` is the latest time of all events by default.
     """
     as_of = as_of or events.agg(F.max("ts")).first()[0]
     whole = canonical_transaction(F.col(TX))
     variants = (events.groupBy(whole.alias("_whole")).agg(F.count_distinct(TX).alias("n_variants"))
                 .where("n_variants > 1 and _whole <> ''").checkpoint())
-    split = events.withColumn("_whole", whole).join(variants.select("_whole"), "_whole", "left_semi")
+    split = events.withColumn("_whole", whole).join(variants.select("_whole"), "_whole", "left_semi").checkpoint()
     before = (corr.correlate(split.drop("_whole"), spec, as_of).groupBy(whole.alias("_whole"))
               .agg(F.count_if(F.col("status") == STATUS_COMPLETE).alias("n_complete_before")))
     merged = corr.correlate(split.withColumn(TX, F.col("_whole")).drop("_whole"), spec, as_of)

@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import os
 
+from evlink.operators.repair import correlate_recovered, merge_split
 from evlink.plans import correlation
 from tests.scenarios import BASE, MESSAGE_DDL, scenario_messages
 
@@ -74,3 +75,9 @@ def test_split_transactions_are_rejoined(spark, scratch):
         ("late", "expired", "A0", None, None, None, None, 1, _second(0), 2, 0),
         ("pay-1", "complete", "A0", "B1", "C2", "D3", "E4", 5, _second(4), 4, 0),
         ("two", "complete", "A10", "B11", "C12", "D13", "E14", 5, _second(14), 2, 1)]
+
+
+def test_payloads_are_not_read_again_for_each_correlation(spark, scratch):
+    events = correlation.raw_events(spark, _folder(spark, scratch, scenario_messages()))
+    for rows in (merge_split(events), correlate_recovered(events, spark.createDataFrame(events.limit(1).collect(), events.schema))):
+        assert "FileScan" not in rows._jdf.queryExecution().executedPlan().toString()
