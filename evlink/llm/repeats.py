@@ -61,10 +61,10 @@ def without_repeats(documents: DataFrame, length: int = 200, carry: list[str] |
         "anchor", "stretch", F.lit(0).alias("a"), F.col("one.n").alias("b"))
     wanted = distinct.where("variants > 1").groupBy(F.col("one.key").alias("key")).agg(
         F.collect_list(F.struct("anchor", "stretch", "copies", "one.start", "one.n")).alias("wanted"))
-    sorted_ = (long_rows.join(wanted, "key").select(F.encode("text", "UTF-8").alias("text"), F.explode("wanted").alias("w"))
-               .select("w.anchor", "w.stretch", "w.copies", "w.n",
-                       F.substring("text", F.col("w.start").cast("int") + 1, F.col("w.n") + length - 1).alias("text"))
-               .dropDuplicates(["anchor", "stretch"]).repartition("anchor").sortWithinPartitions("anchor", "stretch")
+    # All columns of the rows go on from this join, as from the last one, so Spark shuffles the texts once for both.
+    sorted_ = (rows.join(wanted, "key").select(*rows.columns, "wanted")
+               .mapInArrow(lambda b: _wanted(b, length), "anchor long, stretch long, copies long, n int, text binary")
+               .repartition("anchor").dropDuplicates(["anchor", "stretch"]).sortWithinPartitions("anchor", "stretch")
                .mapInArrow(lambda b: _repeats(b, length, shard_bytes), "anchor long, stretch long, a int, b int"))
     found = plain.union(sorted_)
     spans = (stretches.join(found, ["anchor", "stretch"]).groupBy("key")
@@ -119,6 +119,22 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int, most: int) -> Ite
                      pa.array((stop - edge).astype(np.int32))], ["anchor", "stretch", "key", "start", "n"])
 
 
+def _wanted(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The text of each wanted stretch."""
+    for batch in batches:
+        data, starts = arrays.utf8(batch.column("text"))
+        lists = batch.column("wanted")
+        found, of = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        begin = starts[of] + found.field("start").to_numpy()
+        end = begin + found.field("n").to_numpy() + length - 1
+        data = memoryview(data)
+        for lo, hi in arrays.slices(np.r_[0, np.cumsum(end - begin)]):
+            text = pa.array([bytes(data[a:b]) for a, b in zip(begin[lo:hi].tolist(), end[lo:hi].tolist())], pa.binary())
+            part = found.slice(lo, hi - lo)
+            yield pa.RecordBatch.from_arrays([*[part.field(c) for c in ("anchor", "stretch", "copies", "n")], text],
+                                             ["anchor", "stretch", "copies", "n", "text"])
+
+
 def _repeats(batches: Iterator[pa.RecordBatch], length: int, most: int) -> Iterator[pa.RecordBatch]:
     """Sort shards of whole anchors; returns runs [a, b) of the repeated starts of each stretch."""
     held: list[pa.RecordBatch] = []

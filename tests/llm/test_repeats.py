@@ -54,3 +54,16 @@ def test_text_and_other_columns_are_carried(spark):
     got = without_repeats(documents(spark, rows), carry=["source", "doc"], as_text=True).collect()
     assert sorted((r.doc_id, r.kept, r.row.source, r.row.doc) for r in got) == [
         (1, "a", "s", 1.5), (2, "bbc", "s", 1.5), (3, "", "s", 1.5)]
+
+
+def test_texts_are_shuffled_once(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        got = without_repeats(documents(spark, corpus(3)))
+        got.collect()
+        plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set(key, before)
+    assert "ReusedExchange" in plan, plan
