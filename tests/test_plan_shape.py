@@ -23,3 +23,9 @@ def test_each_payload_is_parsed_once(spark):
     for job in (correlation.decode_events, correlation.validate_messages):
         plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
         assert plan.lower().count("parsejson") + plan.count("parse_json") == 1, plan
+
+
+def test_payloads_are_read_by_compiled_code(spark):
+    plan = _plan(correlation.decode_events(spark, data_dir("sf0.001")))
+    generators = [line for line in plan.splitlines() if "Generate inline" in line]
+    assert generators and not any("lambda" in line for line in generators), plan
