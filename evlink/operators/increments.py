@@ -25,6 +25,14 @@ from evlink.spec import DEFAULT_SPEC, STATUS_EXPIRED, STATUS_PENDING, Correlatio
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _DAY_US = 86_400_000_000
 _RUNS = "run long, at long, as_of long, name string"
+SENT_IDS = 1_000_000  # transaction ids that are sent to every task, about 100 MB
+
+
+def of_transactions(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of the transactions in ``ids``. Up to ``SENT_IDS`` ids go to the rows, so that the many
+    rows of other transactions are not shuffled."""
+    ids = ids.select(TX)
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, TX, "left_semi")
 
 
 class CorrelationState:
@@ -85,13 +93,14 @@ class CorrelationState:
         """The records of all transactions that have new events or were pending, as known now."""
         if as_of is None:
             return self.spark.createDataFrame([], self._rows)
-        touched = new.groupBy(TX).agg(F.min("ts").alias("first_event"), F.max("ts").alias("last_event"))
-        before = self._latest(names).join(touched.select(TX), TX, "left_semi").checkpoint()
+        touched = new.groupBy(TX).agg(F.min("ts").alias("first_event"), F.max("ts").alias("last_event")).checkpoint()
+        before = self._latest(names, touched).checkpoint()
         days = F.sequence(F.floor(micros(F.col("first_event")) / _DAY_US), F.floor(micros(F.col("last_event")) / _DAY_US))
         cells = before.select(TX, F.explode(days).alias("day")).select(self._cell(F.col("day")).alias("cell")).distinct()
         cells = [r.cell for r in cells.collect()]  # at most ``parts`` for each day
         stored = self._read("events", self._events, names).where(F.col("cell").isin(cells)) if cells else new.limit(0)
-        events = stored.join(touched.select(TX), TX, "left_semi").select(*EVENT_COLUMNS).union(new.select(*EVENT_COLUMNS))
+        # Only a transaction with a record has stored events, and most new ones have none.
+        events = of_transactions(stored, before).select(*EVENT_COLUMNS).union(new.select(*EVENT_COLUMNS))
         now = correlate(events, self.spec, EPOCH + timedelta(microseconds=as_of))
 
         old = before.select(TX, F.struct(*self._columns).alias("_old"), F.col("first_event").alias("_first"), F.col("last_event").alias("_last"))
@@ -104,8 +113,10 @@ class CorrelationState:
         return again.union(silent.select(*again.columns)).withColumns(
             {"run": F.lit(run).cast("long"), "changed_at": F.timestamp_micros(F.lit(at_us))})
 
-    def _latest(self, names: list[str]) -> DataFrame:
+    def _latest(self, names: list[str], ids: DataFrame | None = None) -> DataFrame:
+        """The latest record of every transaction, or of those in ``ids``."""
         rows = self._read("rows", self._rows, names).where("changed")
+        rows = rows if ids is None else of_transactions(rows, ids)
         others = [c for c in rows.columns if c != TX]
         last = rows.groupBy(TX).agg(F.max_by(F.struct(*others), "run").alias("_row"))
         return last.select(TX, "_row.*")

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from evlink.operators import increments
 from evlink.operators.increments import CorrelationState
 from evlink.sources.messages import decode_events
 from evlink.operators.correlate import correlate, result_columns
@@ -99,3 +100,14 @@ def test_runs_without_events(spark, scratch):
     state = CorrelationState(spark, scratch)
     assert state.table().collect() == [] and state.advance(spark.createDataFrame([], MESSAGE_DDL), START)
     assert state.table().collect() == [] and state.revisions().collect() == []
+
+
+def test_stored_rows_of_other_transactions_are_not_shuffled(spark, scratch, monkeypatch):
+    spark.range(1000).selectExpr("concat('t', id) AS transaction", "id AS offset").write.parquet(f"{scratch}/events")
+    stored = spark.read.parquet(f"{scratch}/events")
+    ids = spark.createDataFrame([("t3",), ("t7",), ("new",)], "transaction string").checkpoint()
+    few = increments.of_transactions(stored, ids)
+    assert "hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(increments, "SENT_IDS", 2)
+    many = increments.of_transactions(stored, ids)
+    assert sorted(few.collect()) == sorted(many.collect()) == [("t3", 3), ("t7", 7)]
