@@ -146,3 +146,10 @@ def test_pending_transactions_are_not_emitted(spark, scratch):
     got = {r.transaction for r in job.results().collect()}
     assert "still_open" not in got and "open_at_boundary" not in got
     assert {"in_order", "omitted", "gap_over"} <= got
+
+
+def test_many_transactions_share_few_states(spark, scratch):
+    job = _job(spark, scratch, [[(f"t{i}", "TypeA", 0, i) for i in range(3000)]])
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in job.run_available().recentProgress]
+    assert 0 < max(states) <= 1024
+    assert job.open_transactions().count() == 3000
